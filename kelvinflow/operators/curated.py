@@ -55,3 +55,35 @@ def curated_observations(landed: DataFrame, locations: DataFrame,
 def current_readings(observations: DataFrame) -> DataFrame:
     """Only current readings (feed type ``weather_current``)."""
     return observations.where(F.col("type") == F.lit("weather_current"))
+
+
+def reject_reason_report(landed: DataFrame, locations: DataFrame, landing_dir: str | None = None) -> DataFrame:
+    """Account for every landed row of one load round: loaded, or the first reason it was not.
+
+    Reasons, in order: skipped_path, unreadable_file, duplicate_key,
+    missing_field, constraint, else loaded.  Counts come from one grouped
+    pass per stage; no row is joined back to its key.
+    """
+    from kelvinflow.functions.numbers import is_missing
+    from kelvinflow.operators.cleaning import first_per_key, parse_fields, readable_path, unreadable_files
+    from kelvinflow.operators.constraints import label_constraints
+    from kelvinflow.operators.joins import broadcast_if_small
+
+    in_place = readable_path(F.col("file_path"), landing_dir)
+    path_counts = landed.groupBy(F.when(in_place, F.lit("in_place")).otherwise(F.lit("skipped_path")).alias("reason")) \
+        .agg(F.count(F.lit(1)).alias("n")).where(F.col("reason") == "skipped_path")
+    rows = landed.where(in_place)
+    bad = broadcast_if_small(unreadable_files(rows))
+    unreadable = rows.join(bad, "file_path", "left_semi").agg(F.count(F.lit(1)).alias("n")) \
+        .select(F.lit("unreadable_file").alias("reason"), "n")
+    firsts = first_per_key(parse_fields(rows.join(bad, "file_path", "left_anti")), payload=("temperature",))
+    labelled = label_constraints(firsts, locations)
+    missing = is_missing(F.col("temperature")) | F.col("city").isNull() | F.col("timestamp").isNull()
+    outcome = (F.when(missing, F.lit("missing_field"))
+               .when(F.col("reject_reason").isNotNull(), F.lit("constraint"))
+               .otherwise(F.lit("loaded")))
+    per_key = labelled.select(outcome.alias("reason"), (F.col("rows") - 1).alias("dups"))
+    winners = per_key.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    dups = per_key.agg(F.sum("dups").alias("n")).select(F.lit("duplicate_key").alias("reason"), "n")
+    out = path_counts.unionByName(unreadable).unionByName(winners).unionByName(dups)
+    return out.where(F.col("n") > 0).select("reason", F.col("n").cast("bigint").alias("n"))

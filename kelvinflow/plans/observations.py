@@ -14,6 +14,7 @@ from kelvinflow.operators import distributions, keys, models, rankings, sequence
 from kelvinflow.operators.cleaning import (clean_observations as clean_rows, dedup_first_per_key as dedup_rows,
                                            normalize_city_names, parse_observation_times)
 from kelvinflow.operators.curated import current_readings, curated_observations
+from kelvinflow.operators.curated import reject_reason_report as reject_reasons
 from kelvinflow.sources import tables
 
 
@@ -186,3 +187,8 @@ def legacy_curated_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows per curated partition label."""
     return keys.partition_row_counts(observations(spark, data_dir))
+
+
+def reject_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row accounted for: loaded, or the first reason it was not."""
+    return reject_reasons(tables.landed_rows(spark, data_dir), tables.locations(spark, data_dir))

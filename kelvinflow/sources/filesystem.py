@@ -51,3 +51,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def file_name(path: str) -> str:
     """Last component of a path."""
     return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing file (not a folder)."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def as_stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: folders as they are, a single file as a one-file glob."""
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

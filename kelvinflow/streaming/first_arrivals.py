@@ -1,0 +1,56 @@
+"""First-arrival state kept as tables, for streams that must keep the first delivery per key.
+
+Streaming ``dropDuplicates`` keeps whichever copy a micro-batch happens to
+process first.  These helpers keep the *earliest* delivery instead: within a
+micro-batch the first arrival per key is a grouped minimum (partial
+aggregation keeps a hot key off a single task), and across batches the keys
+already stored are removed with an anti-join.  Each batch writes its own
+folder, ``batch=<id>``, with overwrite, and reads only earlier batches, so a
+replayed micro-batch gives the same result: exactly-once on top of the
+stream checkpoint.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kelvinflow.sources import filesystem
+
+
+def stored_before(spark: SparkSession, table_dir: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, or None when there are none."""
+    if not filesystem.exists(spark, table_dir):
+        return None
+    df = spark.read.parquet(table_dir)
+    if "batch" not in df.columns:
+        return None
+    return df.where(F.col("batch") < batch_id)
+
+
+def first_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str],
+                  payload: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest ``order`` tuple with its payload."""
+    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload]))
+    grouped = batch.groupBy(*key).agg(first.alias("_f"))
+    return grouped.select(*key, *[F.col("_f." + c).alias(c) for c in list(order) + list(payload)])
+
+
+def append_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str],
+                          order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Store this batch's first arrivals of keys never stored before; return them."""
+    spark = batch.sparkSession
+    firsts = first_per_key(batch, key, order, payload)
+    earlier = stored_before(spark, table_dir, batch_id)
+    if earlier is not None:
+        firsts = firsts.join(earlier.select(*key), list(key), "left_anti")
+    target = f"{table_dir.rstrip('/')}/batch={batch_id}"
+    firsts.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def read_all(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every stored row, without the batch column."""
+    return spark.read.parquet(table_dir).drop("batch")
