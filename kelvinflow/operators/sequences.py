@@ -174,3 +174,30 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
     temp = F.when(exact, p_t).otherwise(p_t + (n_t - p_t) * frac)
     return pts.select("city", F.col("timestamp").alias("hour"), temp.alias("temperature"),
                       (~exact).alias("interpolated"))
+
+
+def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
+    """Match each forecast to the place's latest current reading in [forecast time - window, forecast time].
+
+    An as-of join without a per-place window: readings are bucketed by
+    ``window_hours``; each forecast probes its own bucket and the one before,
+    which together cover its whole look-back, as an equi-join on
+    (city, bucket), and the latest match wins by a grouped maximum.
+    """
+    width = window_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
+    fc = (obs.where(F.col("type") == F.lit("weather_forecast"))
+          .select("city", F.col("timestamp").alias("forecast_time"), F.col("temperature").alias("forecast_temp")))
+    cur = (obs.where(F.col("type") == F.lit("weather_current"))
+           .select("city", F.col("timestamp").alias("actual_time"), F.col("temperature").alias("actual_temp"))
+           .withColumn("bucket", F.floor(epoch_micros(F.col("actual_time")) / F.lit(width))))
+    probes = fc.withColumn("b0", F.floor(epoch_micros(F.col("forecast_time")) / F.lit(width))) \
+        .select("*", F.explode(F.array(F.col("b0"), F.col("b0") - 1)).alias("bucket")).drop("b0")
+    lo = F.col("forecast_time") - F.expr(f"INTERVAL {window_hours} HOURS")
+    hits = (probes.join(cur, ["city", "bucket"])
+            .where((F.col("actual_time") >= lo) & (F.col("actual_time") <= F.col("forecast_time"))))
+    best = hits.groupBy("city", "forecast_time").agg(
+        F.max(F.struct("actual_time", "actual_temp")).alias("m"))
+    out = fc.join(best, ["city", "forecast_time"], "left")
+    return out.select("city", "forecast_time", "forecast_temp", F.col("m.actual_time").alias("actual_time"),
+                      F.col("m.actual_temp").alias("actual_temp"),
+                      (F.col("forecast_temp") - F.col("m.actual_temp")).alias("error_c"))

@@ -123,6 +123,11 @@ def rolling_24h_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.rolling_24h_temperature(current(spark, data_dir))
 
 
+def forecast_vs_actual_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored forecast against the latest current reading at most three hours before it."""
+    return sequences.forecast_vs_actual_asof(observations(spark, data_dir))
+
+
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each place's daily mean from its previous day with readings."""
     return sequences.day_over_day_change(current(spark, data_dir))
