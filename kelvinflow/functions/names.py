@@ -14,15 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RUNS = r"(\p{L}+|\P{L}+)"
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Stand-in for a real space while word breaks are marked (a private-use character).
+_SPACE_STAND_IN = "\ue000"
 
 
 def title_by_letter_runs(text: Column) -> Column:
-    """Title-case each maximal run of letters; leave other characters unchanged."""
-    runs = F.regexp_extract_all(text, F.lit(_RUNS), 1)
-    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), F.initcap(r)).otherwise(r))
-    return F.when(text.isNotNull(), F.array_join(cased, ""))
+    """Title-case each maximal run of letters; leave other characters unchanged.
+
+    ``initcap`` title-cases the first letter after a space and lower-cases
+    the rest, so real spaces are set aside, a space is put after every
+    non-letter that precedes a letter, ``initcap`` runs, and the marks are
+    removed again - all in native, code-generated expressions.
+    """
+    hidden = F.translate(text, " ", _SPACE_STAND_IN)
+    marked = F.regexp_replace(hidden, r"(\P{L})(?=\p{L})", "$1 ")
+    cased = F.initcap(marked)
+    return F.translate(F.regexp_replace(cased, " ", ""), _SPACE_STAND_IN, " ")
 
 
 def strip_outer_space(text: Column) -> Column:

@@ -102,12 +102,12 @@ def to_celsius(df: DataFrame) -> DataFrame:
 def clean_parsed(parsed: DataFrame) -> DataFrame:
     """Clean parsed rows of one round: first row per key, complete rows only, Celsius.
 
-    Rows with a null time or place can never survive (their key's first row has
-    the same null), so they are dropped before the shuffle; the result is the
-    same and the shuffle is smaller.
+    Completeness is checked after deduplication, as the rules require; it
+    also keeps the parsing expressions out of any filter Catalyst would push
+    below a repartition, so each row is parsed once, in parallel.
     """
-    candidates = parsed.where(F.col("timestamp").isNotNull() & F.col("city").isNotNull())
-    firsts = first_per_key(candidates).where(~is_missing(F.col("temperature")))
+    firsts = first_per_key(parsed).where(
+        F.col("timestamp").isNotNull() & F.col("city").isNotNull() & ~is_missing(F.col("temperature")))
     return to_celsius(firsts).select(*OBSERVATION_COLUMNS, "file_path", "line_no")
 
 
