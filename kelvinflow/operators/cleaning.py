@@ -82,15 +82,16 @@ def parse_fields(rows: DataFrame) -> DataFrame:
 
 
 def first_per_key(parsed: DataFrame, payload: tuple[str, ...] = READINGS) -> DataFrame:
-    """One row per observation key: the first line in file then line order, and the key's row count.
+    """The winning row per observation key (first in file then line order) and the key's row count.
 
-    Returns the key columns, ``file_path``, ``line_no``, ``payload`` columns and
-    ``rows`` (lines with that key).
+    Returns the winner's ``file_path``, ``line_no``, key columns and
+    ``payload`` columns, plus ``rows`` (lines with that key).  The winner's
+    columns come out of the aggregate, so later filters on them stay above it
+    and the parsing below is evaluated once per row.
     """
-    first = F.min(F.struct(F.col("file_path"), F.col("line_no"), *[F.col(c) for c in payload]))
+    first = F.min(F.struct(F.col("file_path"), F.col("line_no"), *[F.col(c) for c in KEY + tuple(payload)]))
     grouped = parsed.groupBy(*KEY).agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
-    return grouped.select(*KEY, "first.file_path", "first.line_no",
-                          *[F.col("first." + c).alias(c) for c in payload], "rows")
+    return grouped.select("first.*", "rows")
 
 
 def to_celsius(df: DataFrame) -> DataFrame:
