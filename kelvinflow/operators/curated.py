@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvinflow.operators.cleaning import KEY, OBSERVATION_COLUMNS, clean_observations
+from kelvinflow.functions.numbers import is_missing
+from kelvinflow.operators.cleaning import (KEY, OBSERVATION_COLUMNS, clean_observations, first_per_key, parse_fields,
+                                           readable_path, unreadable_files)
 from kelvinflow.operators.constraints import add_city_part, label_constraints, split_valid
+from kelvinflow.operators.joins import broadcast_if_small, shared
 
 CURATED_COLUMNS = OBSERVATION_COLUMNS + ("id", "city_part")
 
@@ -64,11 +67,7 @@ def reject_reason_report(landed: DataFrame, locations: DataFrame, landing_dir: s
     missing_field, constraint, else loaded.  Counts come from one grouped
     pass per stage; no row is joined back to its key.
     """
-    from kelvinflow.functions.numbers import is_missing
-    from kelvinflow.operators.cleaning import first_per_key, parse_fields, readable_path, unreadable_files
-    from kelvinflow.operators.constraints import label_constraints
-    from kelvinflow.operators.joins import broadcast_if_small
-
+    landed = shared(landed)
     in_place = readable_path(F.col("file_path"), landing_dir)
     path_counts = landed.groupBy(F.when(in_place, F.lit("in_place")).otherwise(F.lit("skipped_path")).alias("reason")) \
         .agg(F.count(F.lit(1)).alias("n")).where(F.col("reason") == "skipped_path")

@@ -7,6 +7,7 @@ with the data never has to fit in one executor's memory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +24,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     df = df.cache()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a DataFrame that one plan reads more than once (memory first, spilling to disk).
+
+    Without it, every branch that reads ``df`` recomputes its whole lineage
+    (for observations: the scan, parsing and deduplication).  A lost cached
+    block is recomputed from lineage, so results survive executor loss.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvinflow.functions.stats import mean_2dp, mean_from_hundredths, hundredths
+from kelvinflow.operators.joins import shared
 from kelvinflow.functions.timebuckets import (MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR,
                                               ceil_hour, epoch_micros, utc_day)
 
@@ -27,7 +28,7 @@ def previous_reading(readings: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     the first reading of a day takes the last reading of the latest earlier
     day with readings, found over one summary row per (city, day).
     """
-    df = _with_day(readings)
+    df = shared(_with_day(readings))
     w = Window.partitionBy("city", "day").orderBy("timestamp")
     inner = df.select("*", F.lag("timestamp").over(w).alias("prev_timestamp"),
                       *[F.lag(c).over(w).alias("prev_" + c) for c in cols])
@@ -89,9 +90,9 @@ def weather_description_runs(current: DataFrame, max_gap_seconds: int = SECONDS_
     prev = previous_reading(described, ("description",))
     gap_ok = (epoch_micros(F.col("timestamp")) - epoch_micros(F.col("prev_timestamp"))
               <= F.lit(max_gap_seconds * MICROS_PER_SECOND))
-    starts = prev.withColumn("brk", F.when(
+    starts = shared(prev.withColumn("brk", F.when(
         F.col("prev_timestamp").isNotNull() & (F.col("description") == F.col("prev_description")) & gap_ok,
-        F.lit(0)).otherwise(F.lit(1)))
+        F.lit(0)).otherwise(F.lit(1))))
     # Run number = breaks so far: a running sum within the day plus all breaks of earlier days.
     w_in = Window.partitionBy("city", "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     numbered = starts.withColumn("in_day", F.sum("brk").over(w_in))
@@ -136,7 +137,7 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
     last reading.  Neighbours are found with windows over (city, day) and
     stitched across days through one summary row per (city, day).
     """
-    readings = current.select("city", "timestamp", "temperature")
+    readings = shared(current.select("city", "timestamp", "temperature"))
     span = readings.groupBy("city").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
     start = ceil_hour(F.col("t0"))
     hours = F.when(start <= F.col("t1"), F.sequence(start, F.col("t1"), F.expr("INTERVAL 1 HOUR")))
@@ -144,7 +145,7 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
     events = (readings.select("city", "timestamp", F.lit(0).alias("kind"), "temperature")
               .unionByName(grid.select("city", "timestamp", F.lit(1).alias("kind"),
                                        F.lit(None).cast("double").alias("temperature"))))
-    events = _with_day(events)
+    events = shared(_with_day(events))
     reading_ts = F.when(F.col("kind") == 0, F.col("timestamp"))
     reading_t = F.when(F.col("kind") == 0, F.col("temperature"))
     order = [F.col("timestamp"), F.col("kind")]
@@ -185,6 +186,7 @@ def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
     (city, bucket), and the latest match wins by a grouped maximum.
     """
     width = window_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
+    obs = shared(obs.select("type", "city", "timestamp", "temperature"))
     fc = (obs.where(F.col("type") == F.lit("weather_forecast"))
           .select("city", F.col("timestamp").alias("forecast_time"), F.col("temperature").alias("forecast_temp")))
     cur = (obs.where(F.col("type") == F.lit("weather_current"))

@@ -13,7 +13,7 @@ FORECAST_TOPIC = "weather_forecast"
 # Default object-store quota of the raw mirror, in GiB.
 DEFAULT_LIMIT_GIB = 5.0
 # Default base URL of the weather API (no trailing slash).
-DEFAULT_API_BASE = "https://api.openweathermap.org/data/2.5"
+DEFAULT_API_BASE = "https://weather-api.example.com/data/2.5"
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
