@@ -33,14 +33,26 @@ def payload_digest(value) -> F.Column:
     return F.concat(F.sha2(value, 256), F.lit(":"), F.length(value).cast("string"))
 
 
+def landed_rows_of(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_ID) -> DataFrame:
+    """Route and flatten in one pass: each landed message gives one raw row, any other gives none.
+
+    The row is produced by ``inline`` over a zero- or one-element array
+    rather than by a filter: a filter on the parsed payload would be pushed
+    below the parsing and re-parse every message once per condition.
+    """
+    parsed = messages.select(*keep, parse_payload(value_text(F.col("value"))).alias("payload"))
+    payload = F.col("payload")
+    row = F.when(reject_reason(payload) == LANDED, F.array(F.struct(*flatten_columns(payload))))
+    return parsed.select(*keep, F.inline(row))
+
+
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """One raw nine-column row per landed message, keyed by (topic, partition, offset).
 
     Messages that are not JSON objects, not routable, or lack the first
     ``weather`` entry (or forecast step) give no row.
     """
-    parsed = with_payload(messages).where(F.col("reason") == LANDED)
-    return parsed.select(*MESSAGE_ID, *flatten_columns(F.col("payload")))
+    return landed_rows_of(messages)
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
@@ -57,8 +69,7 @@ def reject_counts(messages: DataFrame) -> DataFrame:
 
 def flattened_readings(messages: DataFrame) -> DataFrame:
     """Flattened rows with normalised place names, parsed times and the delivery's append time."""
-    parsed = with_payload(messages).where(F.col("reason") == LANDED)
-    flat = parsed.select(*MESSAGE_ID, F.col("timestamp").alias("append_time"), *flatten_columns(F.col("payload")))
+    flat = landed_rows_of(messages.withColumnRenamed("timestamp", "append_time"), MESSAGE_ID + ("append_time",))
     return (flat.withColumn("city", normalize_city(F.col("city")))
                 .withColumn("timestamp", parse_observation_time(F.col("timestamp"))))
 
