@@ -29,7 +29,7 @@ def skip_stored_keys(batch: DataFrame, stored_keys: DataFrame | None) -> DataFra
     """
     if stored_keys is None:
         return batch
-    return batch.join(stored_keys.select(*KEY), list(KEY), "left_anti")
+    return batch.join(stored_keys.select(*KEY), list(KEY), "left_anti").select(*batch.columns)
 
 
 def curated_round(cleaned: DataFrame, locations: DataFrame,

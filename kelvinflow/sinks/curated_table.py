@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.operators.cleaning import OBSERVATION_COLUMNS
@@ -49,7 +50,10 @@ def append_rows(rows: DataFrame, name: str, base_id: int, partitions: int | None
 
     Rows are range-partitioned on the sort columns before the write, so
     neither a busy place nor the shared ``other`` partition ends up in a
-    single task, and each task writes sorted files.
+    single task, and each task writes sorted files.  The rows are persisted
+    once so that counting them and writing them share one computation (and
+    ids, which depend on partitioning, are the same in both).  An empty
+    batch writes nothing.
     """
     spark = rows.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -57,9 +61,11 @@ def append_rows(rows: DataFrame, name: str, base_id: int, partitions: int | None
     ordered = (with_ids.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
                                            *SORT_COLUMNS)
                .sortWithinPartitions(*SORT_COLUMNS))
-    written = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    counted = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
-    table_cols = [f.name for f in spark.table(name).schema.fields]
-    counted.select(*table_cols).write.insertInto(name)
-    spark.catalog.refreshTable(name)
-    return int(written.get.get("rows", 0) or 0)
+    staged = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    written = staged.count()
+    if written:
+        table_cols = [f.name for f in spark.table(name).schema.fields]
+        staged.select(*table_cols).write.insertInto(name)
+        spark.catalog.refreshTable(name)
+    staged.unpersist()
+    return written
