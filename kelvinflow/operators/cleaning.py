@@ -39,17 +39,18 @@ OBSERVATION_COLUMNS = ("type", "city", "description", "temperature", "feels_like
                        "wind", "pressure", "timestamp")
 
 
-def parent_folder(path: Column) -> Column:
-    """Folder part of a file path (empty when there is none)."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+def parent_name(path: Column) -> Column:
+    """Name of the folder a file lies in (plain string functions, no regular expression)."""
+    return F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def readable_path(path: Column, landing_dir: str | None = None) -> Column:
     """True for a ``.csv`` file lying directly in the landing folder, not in its archive."""
-    parent = parent_folder(path)
-    ok = path.endswith(LANDED_SUFFIX) & ~(parent.endswith("/" + ARCHIVE_FOLDER) | (parent == ARCHIVE_FOLDER))
+    ok = path.endswith(LANDED_SUFFIX) & ~F.coalesce(parent_name(path) == ARCHIVE_FOLDER, F.lit(False))
     if landing_dir is not None:
-        ok = ok & (parent == landing_dir.rstrip("/"))
+        prefix = landing_dir.rstrip("/") + "/"
+        rest = F.substring(path, len(prefix) + 1, 1 << 30)
+        ok = ok & path.startswith(prefix) & (F.instr(rest, "/") == 0)
     return ok
 
 
