@@ -13,8 +13,18 @@ _HERE = Path(__file__).parent / "operators"
 # Jobs with a reference statement, by the name of the .sql file next to their operator.
 REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_outcome_per_request",
                      "redelivery_report", "check_table_constraints")
+# Jobs over curated observations: their statements read ``observations``, defined by the
+# common table expression in ``curated_observations.sql``.
+OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
+                       "partition_row_counts", "unlisted_city_discovery", "monthly_city_rollup")
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of job ``name``."""
+def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql(name: str) -> str:
+    """The reference statement of job ``name``, self-contained over the source tables."""
+    if name in OBSERVATION_QUERIES:
+        return _read("curated_observations") + "\n" + _read(name)
+    return _read(name)
