@@ -16,7 +16,12 @@ REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_ou
 # Jobs over curated observations: their statements read ``observations``, defined by the
 # common table expression in ``curated_observations.sql``.
 OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
-                       "partition_row_counts", "unlisted_city_discovery", "monthly_city_rollup")
+                       "partition_row_counts", "unlisted_city_discovery", "monthly_city_rollup",
+                       "city_type_day_cube", "first_last_reading_per_day", "wind_pressure_correlation",
+                       "exact_temperature_percentiles", "daily_range_rank", "description_frequency_top_k",
+                       "temperature_extremes_top_k", "day_over_day_change", "rolling_24h_temperature",
+                       "poll_gap_report", "temperature_anomaly_zscore", "forecast_vs_actual_asof",
+                       "legacy_curated_reconcile", "approx_top_descriptions")
 
 
 def _read(name: str) -> str:
