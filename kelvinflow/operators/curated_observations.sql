@@ -1,12 +1,9 @@
 -- Observations stored when all readable landed files load as one round into an empty table
 -- (Celsius, UTC); used as the common table expression of the per-query reference statements.
-WITH readable AS (
-  SELECT * FROM landed_rows
-  WHERE file_path LIKE '%.csv'
-    AND NOT (contains(file_path, '/') AND split_part(file_path, '/', -2) = 'processed')
-    AND file_path NOT IN (SELECT file_path FROM landed_rows WHERE extra IS NOT NULL)
-), parsed AS (
-  SELECT file_path, line_no, type, description,
+WITH parsed_all AS (
+  SELECT file_path, line_no, type, description, extra, city AS raw_city, "timestamp" AS raw_ts,
+         file_path LIKE '%.csv' AND NOT (contains(file_path, '/') AND split_part(file_path, '/', -2) = 'processed')
+           AS in_place,
          CASE WHEN city IS NULL THEN NULL ELSE regexp_replace(
            array_to_string(list_transform(regexp_extract_all(city, '(\p{L}+|\P{L}+)'),
              lambda x: CASE WHEN regexp_matches(x, '^\p{L}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), ''),
@@ -27,12 +24,16 @@ WITH readable AS (
              timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(trim("timestamp"), '(Z|[+-][0-9]{2}:[0-9]{2})$')
                                            THEN trim("timestamp") ELSE trim("timestamp") || '+00:00' END AS TIMESTAMPTZ))
          END AS "timestamp"
-  FROM readable
+  FROM landed_rows
+), parsed AS (
+  SELECT * FROM parsed_all
+  WHERE in_place AND file_path NOT IN (SELECT file_path FROM landed_rows WHERE extra IS NOT NULL AND file_path IS NOT NULL)
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY city, type, "timestamp" ORDER BY file_path, line_no) AS rn
+  SELECT *, row_number() OVER (PARTITION BY city, type, "timestamp" ORDER BY file_path, line_no) AS rn,
+         count(*) OVER (PARTITION BY city, type, "timestamp") AS key_rows
   FROM parsed
 ), cleaned AS (
-  SELECT type, city, description,
+  SELECT file_path, line_no, type, city, description,
          round_even((temperature - 273.15) * 100, 0) / 100 + 0.0 AS temperature,
          round_even((feels_like - 273.15) * 100, 0) / 100 + 0.0 AS feels_like,
          humidity, wind, pressure, "timestamp"
@@ -42,7 +43,7 @@ WITH readable AS (
 ), listed AS (
   SELECT DISTINCT city FROM locations WHERE listed
 ), observations AS (
-  SELECT c.*, l.city IS NOT NULL AS listed,
+  SELECT c.* EXCLUDE (file_path, line_no), l.city IS NOT NULL AS listed,
          CASE WHEN l.city IS NOT NULL THEN lower(c.city) ELSE 'other' END AS city_part
   FROM cleaned c LEFT JOIN listed l ON c.city = l.city
   WHERE c.type IS NOT NULL

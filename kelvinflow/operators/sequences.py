@@ -40,11 +40,9 @@ def previous_reading(readings: DataFrame, cols: tuple[str, ...]) -> DataFrame:
         *[F.lag("last_" + c).over(wd).alias("carry_" + c) for c in cols])
     joined = inner.join(carried, ["city", "day"], "left")
     first_in_day = F.col("prev_timestamp").isNull()
-    out = joined.withColumn("prev_timestamp", F.when(first_in_day, F.col("carry_ts"))
-                            .otherwise(F.col("prev_timestamp")))
-    for c in cols:
-        out = out.withColumn("prev_" + c, F.when(first_in_day, F.col("carry_" + c)).otherwise(F.col("prev_" + c)))
-    return out.drop("carry_ts", *["carry_" + c for c in cols])
+    picked = [F.when(first_in_day, F.col("carry_ts")).otherwise(F.col("prev_timestamp")).alias("prev_timestamp")]
+    picked += [F.when(first_in_day, F.col("carry_" + c)).otherwise(F.col("prev_" + c)).alias("prev_" + c) for c in cols]
+    return joined.select(*df.columns, *picked)
 
 
 def poll_gap_report(current: DataFrame, threshold_minutes: float = 30.0) -> DataFrame:

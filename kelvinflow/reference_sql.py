@@ -12,7 +12,8 @@ _HERE = Path(__file__).parent / "operators"
 
 # Jobs with a reference statement, by the name of the .sql file next to their operator.
 REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_outcome_per_request",
-                     "redelivery_report", "check_table_constraints")
+                     "redelivery_report", "check_table_constraints", "retry_exhaustion_report",
+                     "land_raw_messages", "stream_reject_counts", "stream_dedup_messages")
 # Jobs over curated observations: their statements read ``observations``, defined by the
 # common table expression in ``curated_observations.sql``.
 OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
@@ -21,7 +22,10 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
                        "exact_temperature_percentiles", "daily_range_rank", "description_frequency_top_k",
                        "temperature_extremes_top_k", "day_over_day_change", "rolling_24h_temperature",
                        "poll_gap_report", "temperature_anomaly_zscore", "forecast_vs_actual_asof",
-                       "legacy_curated_reconcile", "approx_top_descriptions")
+                       "legacy_curated_reconcile", "approx_top_descriptions", "clean_observations",
+                       "parse_observation_time", "normalize_city_name", "dedup_first_per_key",
+                       "reject_reason_report", "cold_spell_detection", "weather_description_runs",
+                       "insert_if_absent")
 
 
 def _read(name: str) -> str:
@@ -31,5 +35,9 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The reference statement of job ``name``, self-contained over the source tables."""
     if name in OBSERVATION_QUERIES:
-        return _read("curated_observations") + "\n" + _read(name)
+        body = "\n".join(line for line in _read(name).splitlines() if not line.startswith("--")).strip()
+        if body.upper().startswith("WITH "):
+            # The statement's own common table expressions extend the shared list.
+            return _read("curated_observations").rstrip() + ",\n" + body[5:]
+        return _read("curated_observations") + "\n" + body
     return _read(name)

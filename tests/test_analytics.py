@@ -206,3 +206,12 @@ def test_rollup_and_cube_are_consistent(obs):
     cube = trends.city_type_day_cube(df).collect()
     assert [r.n for r in cube if r.grouping_id == 7] == [len(rows)]
     assert sum(r.n for r in cube if r.grouping_id == 0) == len(rows)
+
+
+def test_runs_continue_across_midnight(spark):
+    rows = [("weather_current", "Alpha", "snow", 1.0, 0.0, 80, 1.0, 1000, dt.datetime(2026, 1, 1, 23, 40)),
+            ("weather_current", "Alpha", "snow", 1.0, 0.0, 80, 1.0, 1000, dt.datetime(2026, 1, 2, 0, 10)),
+            ("weather_current", "Alpha", "mist", 1.0, 0.0, 80, 1.0, 1000, dt.datetime(2026, 1, 2, 0, 20))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    runs = sorted((r.description, r.n) for r in sequences.weather_description_runs(df).collect())
+    assert runs == [("mist", 1), ("snow", 2)]
