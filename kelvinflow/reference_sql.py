@@ -28,16 +28,23 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
                        "insert_if_absent")
 
 
+# Jobs over flattened topic records: their statements read ``flat``, defined by the common
+# table expression in ``flattened_messages.sql``.
+MESSAGE_QUERIES = ("late_arrival_report", "stream_latest_reading_per_city", "stream_hourly_city_windows")
+
+
 def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reference_sql(name: str) -> str:
     """The reference statement of job ``name``, self-contained over the source tables."""
-    if name in OBSERVATION_QUERIES:
-        body = "\n".join(line for line in _read(name).splitlines() if not line.startswith("--")).strip()
-        if body.upper().startswith("WITH "):
-            # The statement's own common table expressions extend the shared list.
-            return _read("curated_observations").rstrip() + ",\n" + body[5:]
-        return _read("curated_observations") + "\n" + body
-    return _read(name)
+    shared = ("curated_observations" if name in OBSERVATION_QUERIES
+              else "flattened_messages" if name in MESSAGE_QUERIES else None)
+    if shared is None:
+        return _read(name)
+    body = "\n".join(line for line in _read(name).splitlines() if not line.startswith("--")).strip()
+    if body.upper().startswith("WITH "):
+        # The statement's own common table expressions extend the shared list.
+        return _read(shared).rstrip() + ",\n" + body[5:]
+    return _read(shared) + "\n" + body
