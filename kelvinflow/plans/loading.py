@@ -58,27 +58,28 @@ def stored_keys_in_range(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def load_round(spark: SparkSession, files: list[str], table: str, locations: DataFrame,
-               rejects_dir: str | None) -> tuple[int, int, int]:
-    """Load one round's files; return (rows written, rows rejected, files skipped)."""
+               rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
+    """Load one round's files with ids above ``base_id``.
+
+    Returns (rows written, rows rejected, files skipped, largest id stored).
+    """
     rows = read_landed_csv(spark, files)
-    bad = unreadable_files(rows).cache()
+    bad = broadcast_if_small(unreadable_files(rows))
     skipped = bad.count()
-    readable = rows.join(broadcast_if_small(bad), "file_path", "left_anti")
+    readable = rows.join(bad, "file_path", "left_anti")
     cleaned = clean_parsed(parse_fields(readable)).drop("file_path", "line_no").cache()
     stored = stored_keys_in_range(curated_table.read_curated(spark, table), cleaned)
     to_store, rejected = curated_round(cleaned, locations, stored)
-    to_store = to_store.cache()
-    base = curated_table.max_id(spark, table)
-    written = curated_table.append_rows(to_store, table, base)
+    written, top_id = curated_table.append_rows_with_ids(to_store, table, base_id)
     n_rejected = 0
     if rejects_dir is not None:
         rej = rejected.drop("listed").cache()
         n_rejected = rej.count()
         if n_rejected:
             rej.write.mode("append").parquet(rejects_dir)
-    for df in (cleaned, to_store, bad):
+    for df in (cleaned, bad):
         df.unpersist()
-    return written, n_rejected, skipped
+    return written, n_rejected, skipped, top_id
 
 
 def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
@@ -89,8 +90,9 @@ def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir:
     subfolders (such as an archive) are not.  A round with no rows writes nothing.
     """
     reports = []
+    top_id = curated_table.max_id(spark, table)
     for day, files in rounds_of(filesystem.list_files(spark, landing_dir)).items():
-        written, rejected, skipped = load_round(spark, files, table, locations, rejects_dir)
+        written, rejected, skipped, top_id = load_round(spark, files, table, locations, rejects_dir, top_id)
         for f in files:
             filesystem.move(spark, f, archive_dir)
         reports.append(RoundReport(day, len(files), skipped, written, rejected))

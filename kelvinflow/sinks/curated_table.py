@@ -46,7 +46,13 @@ def max_id(spark: SparkSession, name: str) -> int:
 
 
 def append_rows(rows: DataFrame, name: str, base_id: int, partitions: int | None = None) -> int:
-    """Append rows (nine columns and ``city_part``) with ids above ``base_id``; return rows written.
+    """Append rows (nine columns and ``city_part``) with ids above ``base_id``; return rows written."""
+    return append_rows_with_ids(rows, name, base_id, partitions)[0]
+
+
+def append_rows_with_ids(rows: DataFrame, name: str, base_id: int,
+                         partitions: int | None = None) -> tuple[int, int]:
+    """Append rows with ids above ``base_id``; return (rows written, largest id now stored).
 
     Rows are range-partitioned on the sort columns before the write, so
     neither a busy place nor the shared ``other`` partition ends up in a
@@ -62,10 +68,10 @@ def append_rows(rows: DataFrame, name: str, base_id: int, partitions: int | None
                                            *SORT_COLUMNS)
                .sortWithinPartitions(*SORT_COLUMNS))
     staged = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    written = staged.count()
+    written, top = staged.agg(F.count(F.lit(1)), F.max("id")).first()
     if written:
         table_cols = [f.name for f in spark.table(name).schema.fields]
         staged.select(*table_cols).write.insertInto(name)
         spark.catalog.refreshTable(name)
     staged.unpersist()
-    return written
+    return int(written), int(top) if top is not None else base_id
