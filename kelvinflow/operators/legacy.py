@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kelvinflow.operators.cleaning import KEY, OBSERVATION_COLUMNS
 from kelvinflow.operators.constraints import add_city_part, label_constraints, split_valid

@@ -8,12 +8,12 @@ then ordered per place (one row per day, so even a busy place has few).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvinflow.functions.stats import mean_2dp, mean_from_hundredths, hundredths
 from kelvinflow.operators.joins import shared
-from kelvinflow.functions.timebuckets import (MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR,
+from kelvinflow.functions.timebuckets import (MICROS_PER_SECOND, SECONDS_PER_HOUR,
                                               ceil_hour, epoch_micros, utc_day)
 
 

@@ -10,7 +10,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from kelvinflow.operators import feeds, storage
 from kelvinflow.operators.messages import flatten_messages
