@@ -38,12 +38,33 @@ def batch_sizes(landed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), (F.sum(F.length(text) + 1) + F.lit(header)).alias("bytes"))
 
 
+def running_total_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows earlier in ``order_col`` order.
+
+    A distributed prefix sum: rows are range-partitioned on the order, each
+    partition's total is computed (one row per partition), those few totals
+    are accumulated, and each row adds its partition's offset to the running
+    sum within its own partition.  No step holds all rows in one task.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.persist()
+    totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_part_total").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local"))
+
+
 def mirror_plan(landed: DataFrame, objects: DataFrame, limit_gib: float) -> DataFrame:
     """Per landed file, in landing order: bytes, usage before it, and whether it is mirrored."""
     sizes = batch_sizes(landed)
     used = stored_bytes(objects)
-    w = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = sizes.withColumn("before", F.coalesce(F.sum("bytes").over(w), F.lit(0)))
+    ordered = running_total_before(sizes, "file_path", "bytes", "before")
     joined = ordered.withColumn("_one", F.lit(1)).join(F.broadcast(used.withColumn("_one", F.lit(1))), "_one")
     usage = (F.col("used") + F.col("before")) / F.lit(float(BYTES_PER_GIB))
     return joined.select("file_path", "rows", "bytes", usage.alias("usage_gib_before"),

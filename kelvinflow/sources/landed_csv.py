@@ -27,7 +27,6 @@ def read_landed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for a row with more fields than the header.  Fields bind by position, as
     the header is fixed; files with other headers go through the union reader.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     schema = ", ".join(f"{c} string" for c in RAW_COLUMNS + (EXTRA_FIELD,))
     df = (spark.read.schema(schema)
           .options(header="true", mode="PERMISSIVE", quote='"', escape='"')

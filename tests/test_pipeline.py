@@ -178,3 +178,15 @@ def test_jdbc_round_trip_keeps_nan(spark):
     back = jdbc.doubles_from_text(jdbc.read_time_slices(spark, url, "obs", "type", "t", dt.datetime(2025, 1, 1),
                                                         dt.datetime(2027, 1, 1), slices=3)).collect()
     assert len(back) == 1 and back[0].temperature != back[0].temperature and back[0].description is None
+
+
+def test_running_total_before_matches_python(spark):
+    from kelvinflow.operators.mirror import running_total_before
+    rows = [(f"f{i:03d}", (i * 37) % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "file_path string, bytes long")
+    got = {r.file_path: r.before for r in running_total_before(df, "file_path", "bytes", "before", 7).collect()}
+    acc, want = 0, {}
+    for name, b in sorted(rows):
+        want[name] = acc
+        acc += b
+    assert got == want
