@@ -178,26 +178,41 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
 def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
     """Match each forecast to the place's latest current reading in [forecast time - window, forecast time].
 
-    An as-of join without a per-place window: readings are bucketed by
-    ``window_hours``; each forecast probes its own bucket and the one before,
-    which together cover its whole look-back, as an equi-join on
-    (city, bucket), and the latest match wins by a grouped maximum.
+    An as-of join without pairing rows: forecasts and readings are merged
+    into one time-ordered sequence per place and day, each forecast takes the
+    last reading at or before it (a reading at the same instant counts), and
+    the first forecasts of a day take the last reading of the latest earlier
+    day from one summary row per (city, day).  A match older than the window
+    is dropped.
     """
-    width = window_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
     obs = shared(obs.select("type", "city", "timestamp", "temperature"))
     fc = (obs.where(F.col("type") == F.lit("weather_forecast"))
-          .select("city", F.col("timestamp").alias("forecast_time"), F.col("temperature").alias("forecast_temp")))
+          .select("city", "timestamp", F.lit(1).alias("kind"), F.col("temperature").alias("forecast_temp"),
+                  F.lit(None).cast("double").alias("reading_temp")))
     cur = (obs.where(F.col("type") == F.lit("weather_current"))
-           .select("city", F.col("timestamp").alias("actual_time"), F.col("temperature").alias("actual_temp"))
-           .withColumn("bucket", F.floor(epoch_micros(F.col("actual_time")) / F.lit(width))))
-    probes = fc.withColumn("b0", F.floor(epoch_micros(F.col("forecast_time")) / F.lit(width))) \
-        .select("*", F.explode(F.array(F.col("b0"), F.col("b0") - 1)).alias("bucket")).drop("b0")
-    lo = F.col("forecast_time") - F.expr(f"INTERVAL {window_hours} HOURS")
-    hits = (probes.join(cur, ["city", "bucket"])
-            .where((F.col("actual_time") >= lo) & (F.col("actual_time") <= F.col("forecast_time"))))
-    best = hits.groupBy("city", "forecast_time").agg(
-        F.max(F.struct("actual_time", "actual_temp")).alias("m"))
-    out = fc.join(best, ["city", "forecast_time"], "left")
-    return out.select("city", "forecast_time", "forecast_temp", F.col("m.actual_time").alias("actual_time"),
-                      F.col("m.actual_temp").alias("actual_temp"),
-                      (F.col("forecast_temp") - F.col("m.actual_temp")).alias("error_c"))
+           .select("city", "timestamp", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("forecast_temp"),
+                   F.col("temperature").alias("reading_temp")))
+    events = shared(_with_day(fc.unionByName(cur)))
+    reading_ts = F.when(F.col("kind") == 0, F.col("timestamp"))
+    back = (Window.partitionBy("city", "day").orderBy("timestamp", "kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    marked = events.select(
+        "city", "day", "timestamp", "kind", "forecast_temp",
+        F.last(reading_ts, True).over(back).alias("in_ts"),
+        F.last(F.when(F.col("kind") == 0, F.col("reading_temp")), True).over(back).alias("in_t"))
+    days = events.where(F.col("kind") == 0).groupBy("city", "day").agg(
+        F.max("timestamp").alias("d_ts"), F.max_by("reading_temp", "timestamp").alias("d_t"))
+    all_days = events.select("city", "day").distinct().join(days, ["city", "day"], "left")
+    before = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = all_days.select("city", "day", F.last("d_ts", True).over(before).alias("c_ts"),
+                              F.last("d_t", True).over(before).alias("c_t"))
+    probes = marked.where(F.col("kind") == 1).join(carried, ["city", "day"], "left")
+    a_ts = F.coalesce(F.col("in_ts"), F.col("c_ts"))
+    a_t = F.when(F.col("in_ts").isNotNull(), F.col("in_t")).otherwise(F.col("c_t"))
+    lo = F.col("timestamp") - F.expr(f"INTERVAL {window_hours} HOURS")
+    ok = a_ts >= lo
+    actual_time = F.when(ok, a_ts)
+    actual_temp = F.when(ok, a_t)
+    return probes.select("city", F.col("timestamp").alias("forecast_time"), "forecast_temp",
+                         actual_time.alias("actual_time"), actual_temp.alias("actual_temp"),
+                         (F.col("forecast_temp") - actual_temp).alias("error_c"))
