@@ -97,3 +97,14 @@ def published_messages(responses: DataFrame, feed: str, topic: str) -> DataFrame
     return ok.select("city", "round_start", F.col("attempt").cast("int").alias("attempts"),
                      F.lit(topic).alias("topic"),
                      F.encode(tag_with_topic(F.col("body"), F.lit(topic)), "UTF-8").alias("value"))
+
+
+def feed_availability_daily(responses: DataFrame) -> DataFrame:
+    """Per place, feed and UTC day of the round: rounds, successful rounds and their share.
+
+    Built on the per-round outcomes, so the retry limits of each feed apply.
+    """
+    rounds = fetch_outcome_per_request(responses)
+    daily = rounds.groupBy("city", "feed", F.to_date("round_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("rounds"), F.count(F.when(F.col("outcome") == OK, F.lit(1))).alias("ok_rounds"))
+    return daily.withColumn("availability", F.col("ok_rounds") / F.col("rounds"))

@@ -51,6 +51,11 @@ def fetch_outcome_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.fetch_outcome_per_request(tables.feed_responses(spark, data_dir))
 
 
+def feed_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of poll rounds per place, feed and day that ended with a usable answer."""
+    return feeds.feed_availability_daily(tables.feed_responses(spark, data_dir))
+
+
 def retry_exhaustion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed poll rounds per place and feed."""
     return feeds.retry_exhaustion_report(tables.feed_responses(spark, data_dir))

@@ -13,7 +13,8 @@ _HERE = Path(__file__).parent / "operators"
 # Jobs with a reference statement, by the name of the .sql file next to their operator.
 REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_outcome_per_request",
                      "redelivery_report", "check_table_constraints", "retry_exhaustion_report",
-                     "land_raw_messages", "stream_reject_counts", "stream_dedup_messages")
+                     "land_raw_messages", "stream_reject_counts", "stream_dedup_messages",
+                     "feed_availability_daily")
 # Jobs over curated observations: their statements read ``observations``, defined by the
 # common table expression in ``curated_observations.sql``.
 OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
