@@ -11,6 +11,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from kelvinflow.operators import feeds, storage
 from kelvinflow.operators.messages import flatten_messages
 from kelvinflow.plans.loading import load_curated_incremental
@@ -190,3 +192,54 @@ def test_running_total_before_matches_python(spark):
         want[name] = acc
         acc += b
     assert got == want
+
+
+def test_poll_stream_rounds_and_restart(spark):
+    """Poll rounds as a stream, answered from a made-up transport log; a restart polls only new rounds."""
+    from kelvinflow.streaming.poll_source import register
+    register(spark)
+    work = tempfile.mkdtemp(prefix="poll-")
+    t0 = dt.datetime(2026, 1, 1, 0, 0)
+    ok = '{"name": "A", "main": {"temp": 270.0}}'
+    log = [("Oulu", "weather", t0, 1, 200, ok),
+           ("Kemi", "weather", t0, 1, 503, "busy"), ("Kemi", "weather", t0, 2, 200, "<html>"),
+           ("Kemi", "weather", t0, 3, 200, ok),
+           ("Oulu", "weather", t0 + dt.timedelta(minutes=5), 1, None, None),
+           ("Oulu", "weather", t0 + dt.timedelta(minutes=10), 1, 200, ok)]
+    spark.createDataFrame(log, "city string, feed string, round_start timestamp, attempt int, status int, "
+                               "body string").write.parquet(f"{work}/log")
+    start = t0.replace(tzinfo=dt.timezone.utc).timestamp()
+
+    def run(until):
+        stream = (spark.readStream.format("weather_poll").option("feed", "weather").option("cities", "Oulu|Kemi")
+                  .option("start", str(start)).option("until", str(until)).option("period_seconds", "300")
+                  .option("transport", f"replay:{work}/log").load())
+        (stream.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start().awaitTermination())
+
+    run(start + 299)
+    first = {(r.city, r.round_start): (r.attempts, r.error) for r in spark.read.parquet(f"{work}/out").collect()}
+    assert first == {("Oulu", t0): (1, None), ("Kemi", t0): (3, None)}
+    run(start + 3 * 300 - 1)
+    rows = spark.read.parquet(f"{work}/out").collect()
+    got = {(r.city, r.round_start): (r.attempts, r.error) for r in rows}
+    assert len(rows) == 6
+    assert got[("Oulu", t0 + dt.timedelta(minutes=5))] == (5, "transport_error")
+    assert got[("Oulu", t0 + dt.timedelta(minutes=10))] == (1, None)
+
+
+def test_polling_publishes_tagged_rounds(spark, sf001):
+    """A made-up transport log answers one round; only its successful polls are published, tagged."""
+    from kelvinflow.streaming.poll_source import start_polling
+    work = tempfile.mkdtemp(prefix="pollpub-")
+    t0 = dt.datetime(2026, 1, 1, 0, 0)
+    log = [("Kaarnavesi", "weather", t0, 1, 200, '{"name": "Kaarnavesi", "type": "old"}'),
+           ("Routasalmi", "weather", t0, 1, 500, "err")]
+    spark.createDataFrame(log, "city string, feed string, round_start timestamp, attempt int, status int, "
+                               "body string").write.parquet(f"{work}/log")
+    locs = tables.locations(spark, sf001).where(F.col("city").isin("Kaarnavesi", "Routasalmi"))
+    start = t0.replace(tzinfo=dt.timezone.utc).timestamp()
+    start_polling(spark, locs, "weather", "weather_current", f"{work}/topic", f"{work}/ckpt",
+                  transport=f"replay:{work}/log", start=start, until=start + 299).awaitTermination()
+    got = spark.read.parquet(f"{work}/topic").collect()
+    assert len(got) == 1 and json.loads(got[0].value) == {"name": "Kaarnavesi", "type": "weather_current"}
