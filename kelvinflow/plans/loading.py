@@ -22,7 +22,8 @@ from kelvinflow.operators.curated import curated_round
 from kelvinflow.operators.joins import broadcast_if_small
 from kelvinflow.sinks import curated_table
 from kelvinflow.sources import filesystem
-from kelvinflow.sources.landed_csv import read_landed_csv
+from kelvinflow.functions.payload import RAW_COLUMNS
+from kelvinflow.sources.landed_csv import EXTRA_FIELD, read_landed_csv
 
 _DAY = re.compile(r"(\d{8})")
 
@@ -57,13 +58,12 @@ def stored_keys_in_range(table: DataFrame, batch: DataFrame) -> DataFrame:
     return keys.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
 
 
-def load_round(spark: SparkSession, files: list[str], table: str, locations: DataFrame,
-               rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
-    """Load one round's files with ids above ``base_id``.
+def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataFrame,
+              rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
+    """Load one round's landed rows (``file_path``, ``line_no``, nine raw columns, ``extra``).
 
     Returns (rows written, rows rejected, files skipped, largest id stored).
     """
-    rows = read_landed_csv(spark, files)
     bad = broadcast_if_small(unreadable_files(rows))
     skipped = bad.count()
     readable = rows.join(bad, "file_path", "left_anti")
@@ -77,11 +77,18 @@ def load_round(spark: SparkSession, files: list[str], table: str, locations: Dat
         n_rejected = rej.count()
         if n_rejected:
             rej.write.mode("append").parquet(rejects_dir)
+        rej.unpersist()
     for df in (cleaned, bad):
         df.unpersist()
     return written, n_rejected, skipped, top_id
 
 
+def load_round(spark: SparkSession, files: list[str], table: str, locations: DataFrame,
+               rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
+    """Load one round's files with ids above ``base_id`` (see ``load_rows``)."""
+    return load_rows(spark, read_landed_csv(spark, files), table, locations, rejects_dir, base_id)
+
+
 def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
                              locations: DataFrame, rejects_dir: str | None = None) -> list[RoundReport]:
     """Load every pending landed file, round by round; return a report per round.
@@ -103,3 +110,38 @@ def report_frame(spark: SparkSession, reports: list[RoundReport]) -> DataFrame:
     """Round reports as a DataFrame."""
     return spark.createDataFrame([(r.day, r.files, r.skipped_files, r.written, r.rejected) for r in reports],
                                  "day string, files int, skipped_files int, written bigint, rejected bigint")
+
+
+def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
+                           locations: DataFrame, checkpoint: str, rejects_dir: str | None = None,
+                           processing_time: str | None = None):
+    """Load landed files as a Structured Streaming query; the file source's log makes each file load once.
+
+    New ``.csv`` files directly in ``landing_dir`` are picked up by the file
+    source, which moves them to ``archive_dir`` (a sibling folder) once their
+    micro-batch has committed.  Within a micro-batch, files are loaded in
+    rounds by the date in their names, oldest first, as in the batch loader.
+    """
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS + (EXTRA_FIELD,))
+    stream = (spark.readStream.schema(schema)
+              .options(header="true", quote='"', escape='"', pathGlobFilter="*" + LANDED_SUFFIX,
+                       cleanSource="archive", sourceArchiveDir=archive_dir)
+              .csv(landing_dir)
+              .select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_block_start").alias("_block"), *RAW_COLUMNS, EXTRA_FIELD))
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        name = F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1)
+        rows = (batch.withColumn("line_no", F.struct(F.col("_block").alias("block"),
+                                                     F.monotonically_increasing_id().alias("seq")))
+                .withColumn("_day", F.regexp_extract(name, r"(\d{8})", 1)).drop("_block").cache())
+        days = sorted(r["_day"] for r in rows.select("_day").distinct().collect())
+        top_id = curated_table.max_id(spark, table)
+        for day in days:
+            _, _, _, top_id = load_rows(spark, rows.where(F.col("_day") == day).drop("_day"), table, locations,
+                                        rejects_dir, top_id)
+        rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()

@@ -243,3 +243,25 @@ def test_polling_publishes_tagged_rounds(spark, sf001):
                   transport=f"replay:{work}/log", start=start, until=start + 299).awaitTermination()
     got = spark.read.parquet(f"{work}/topic").collect()
     assert len(got) == 1 and json.loads(got[0].value) == {"name": "Kaarnavesi", "type": "weather_current"}
+
+
+def test_streaming_load_loads_each_file_once(spark, sf001):
+    work = tempfile.mkdtemp(prefix="sload-")
+    land = os.path.join(work, "landing")
+    _write(f"{land}/weather_raw_data_20260101_a.csv", HEADER +
+           "weather_current,Kaarnavesi,snow,270.15,268,80,3,1000,1767225600\n"
+           "weather_current,kaarnavesi ,snow,280.15,268,80,3,1000,1767225600\n")
+    _write(f"{land}/weather_raw_data_20260101_b.csv", HEADER +
+           "weather_current,Oulu,mist,271.15,268,80,3,1000,1767312001,overflow\n")
+    table = curated_table.create_curated_table(spark, f"{work}/curated")
+    locs = tables.locations(spark, sf001)
+    from kelvinflow.plans.loading import start_incremental_load
+    start_incremental_load(spark, land, f"{work}/archive", table, locs, f"{work}/ckpt").awaitTermination()
+    rows = curated_table.read_curated(spark, table).collect()
+    assert [(r.city, r.temperature) for r in rows] == [("Kaarnavesi", -3.0)]
+    _write(f"{land}/weather_raw_data_20260102_c.csv", HEADER +
+           "weather_current,Kaarnavesi,snow,275.15,268,80,3,1000,1767225600\n"
+           "weather_current,Routasalmi,mist,271.15,268,80,3,1000,1767312000\n")
+    start_incremental_load(spark, land, f"{work}/archive", table, locs, f"{work}/ckpt").awaitTermination()
+    rows = curated_table.read_curated(spark, table).collect()
+    assert sorted((r.city, r.temperature) for r in rows) == [("Kaarnavesi", -3.0), ("Routasalmi", -2.0)]
