@@ -26,7 +26,7 @@ def row(path, line, city, ts, temp, feels="280", type_="weather_current", extra=
     return (path, line, type_, city, "clear", temp, feels, "80.0", "3.5", "1012", ts, extra)
 
 
-def test_reference_cleaning_case(spark):
+def test_cleaning_of_padded_names_and_mixed_times(spark):
     f = "weather_raw_data/weather_raw_data_20240101_0.csv"
     rows = [row(f, 2, "  helsinki", "2024-01-01 12:00", "285", "280"),
             row(f, 3, "  helsinki", "2024-01-01 12:00", "285", "280"),
