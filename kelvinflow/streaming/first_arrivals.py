@@ -39,15 +39,25 @@ def first_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def append_first_arrivals(batch: DataFrame, batch_id: int, table_dir: str, key: Sequence[str],
-                          order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Store this batch's first arrivals of keys never stored before; return them."""
+                          order: Sequence[str], payload: Sequence[str], range_col: str | None = None) -> DataFrame:
+    """Store this batch's first arrivals of keys never stored before; return them.
+
+    With ``range_col`` (a key column with a natural order, such as a time),
+    stored keys are first cut to the batch's range of it, so Parquet
+    statistics skip stored files the batch cannot collide with.
+    """
     spark = batch.sparkSession
-    firsts = first_per_key(batch, key, order, payload)
+    firsts = first_per_key(batch, key, order, payload).cache()
     earlier = stored_before(spark, table_dir, batch_id)
     if earlier is not None:
+        if range_col is not None:
+            lo, hi = firsts.agg(F.min(range_col), F.max(range_col)).first()
+            earlier = earlier.where(F.col(range_col).between(F.lit(lo), F.lit(hi))) if lo is not None \
+                else earlier.where(F.lit(False))
         firsts = firsts.join(earlier.select(*key), list(key), "left_anti")
     target = f"{table_dir.rstrip('/')}/batch={batch_id}"
     firsts.write.mode("overwrite").parquet(target)
+    firsts.unpersist()
     return spark.read.parquet(target)
 
 

@@ -265,3 +265,30 @@ def test_streaming_load_loads_each_file_once(spark, sf001):
     start_incremental_load(spark, land, f"{work}/archive", table, locs, f"{work}/ckpt").awaitTermination()
     rows = curated_table.read_curated(spark, table).collect()
     assert sorted((r.city, r.temperature) for r in rows) == [("Kaarnavesi", -3.0), ("Routasalmi", -2.0)]
+
+
+def test_hourly_windows_across_batches_keep_first_delivery(spark):
+    """Made-up readings spread over three topic files read one file per micro-batch."""
+    from kelvinflow.streaming import monitors
+    from kelvinflow.streaming.topics import read_topic_stream
+    work = tempfile.mkdtemp(prefix="hourly-")
+    topic = os.path.join(work, "topic")
+
+    def msg(offset, city, dt_s, temp, minute):
+        body = {"type": "weather_current", "name": city, "dt": dt_s, "weather": [{"description": "x"}],
+                "main": {"temp": temp}}
+        return ("weather_current", 0, offset, dt.datetime(2026, 1, 1, 0, minute), None, json.dumps(body).encode())
+
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    batches = [[msg(0, "Oulu", 1767225600, 270.0, 1), msg(1, "Kemi", 1767225700, 271.0, 2)],
+               [msg(2, " oulu", 1767225600, 280.0, 3), msg(3, "Oulu", 1767229300, 272.0, 4)],
+               [msg(4, "Kemi", 1767225700, 290.0, 5), msg(5, "Oulu", 1767225900, 274.0, 6)]]
+    for i, rows in enumerate(batches):
+        _stage(spark.createDataFrame(rows, schema), topic, f"{i}-")
+    stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+    monitors.start_hourly_windows(stream, work, f"{work}/ckpt").awaitTermination()
+    got = {(r.city, r.window_start): (r.n, r.avg_temp_k, r.max_temp_k)
+           for r in monitors.hourly_windows_result(spark, work).collect()}
+    assert got == {("Oulu", dt.datetime(2026, 1, 1, 0, 0)): (2, 272.0, 274.0),
+                   ("Kemi", dt.datetime(2026, 1, 1, 0, 0)): (1, 271.0, 271.0),
+                   ("Oulu", dt.datetime(2026, 1, 1, 1, 0)): (1, 272.0, 272.0)}
