@@ -34,7 +34,7 @@ def value_text(value: Column) -> Column:
 def parse_payload(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null unless it is a JSON object."""
     parsed = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{"), parsed)
+    return F.when(text.rlike(r"^\s*\{"), parsed)
 
 
 def field(payload: Column, path: str) -> Column:

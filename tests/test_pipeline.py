@@ -292,3 +292,12 @@ def test_hourly_windows_across_batches_keep_first_delivery(spark):
     assert got == {("Oulu", dt.datetime(2026, 1, 1, 0, 0)): (2, 272.0, 274.0),
                    ("Kemi", dt.datetime(2026, 1, 1, 0, 0)): (1, 271.0, 271.0),
                    ("Oulu", dt.datetime(2026, 1, 1, 1, 0)): (1, 272.0, 272.0)}
+
+
+def test_payload_with_leading_whitespace_is_an_object(spark):
+    rows = [("weather_current", 0, 0, dt.datetime(2026, 1, 1), None,
+             b'\n  {"type": "weather_current", "name": "Oulu", "dt": 1, "weather": [{"description": "x"}]}'),
+            ("weather_current", 0, 1, dt.datetime(2026, 1, 1), None, b'["not", "an", "object"]')]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                     "key binary, value binary")
+    assert [r.offset for r in flatten_messages(df).collect()] == [0]
