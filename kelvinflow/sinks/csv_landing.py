@@ -37,15 +37,23 @@ def write_raw_batch(rows: DataFrame, landing_dir: str, day: str, batch_id: int,
 
     ``rows`` must hold the nine raw columns (numbers are written as text) and
     an ordering column ``_order``; rows are written in that order, one file
-    per Spark partition.  Returns the landed file paths.
+    per Spark partition.  Replaying a batch id lands nothing twice: a file
+    name that already exists is kept.  Returns the landed file paths.
     """
     out = rows.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS], "_order")
     staged = f"{staging_dir.rstrip('/')}/batch={batch_id:08d}"
     (out.repartitionByRange("_order").sortWithinPartitions("_order").drop("_order")
         .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staged))
     landed = []
-    parts = [p for p in filesystem.list_files(out.sparkSession, staged) if filesystem.file_name(p).startswith("part-")]
+    spark = out.sparkSession
+    parts = [p for p in filesystem.list_files(spark, staged) if filesystem.file_name(p).startswith("part-")]
     for i, part in enumerate(sorted(parts)):
         name = f"{LANDED_PREFIX}_{day}_{batch_id:08d}_{i:05d}.csv"
-        landed.append(filesystem.move(out.sparkSession, part, landing_dir, name))
+        target = f"{landing_dir.rstrip('/')}/{name}"
+        if filesystem.exists(spark, target):
+            # A replay of this micro-batch: the range split of its rows is deterministic, so the file
+            # landed by the earlier attempt already holds these rows.
+            landed.append(target)
+            continue
+        landed.append(filesystem.move(spark, part, landing_dir, name))
     return landed

@@ -301,3 +301,19 @@ def test_payload_with_leading_whitespace_is_an_object(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
                                      "key binary, value binary")
     assert [r.offset for r in flatten_messages(df).collect()] == [0]
+
+
+def test_replayed_landing_batch_lands_nothing_twice(spark):
+    from kelvinflow.sinks.csv_landing import write_raw_batch
+    work = tempfile.mkdtemp(prefix="replay-")
+    rows = spark.createDataFrame(
+        [("weather_current", "Oulu", "x", 270.0, 268.0, 80, 1.0, 1000, "1767225600", i) for i in range(5)],
+        "type string, city string, description string, temperature double, feels_like double, humidity int, "
+        "wind double, pressure int, timestamp string, _order long")
+    first = write_raw_batch(rows, f"{work}/landing", "20260101", 7, f"{work}/staging")
+    again = write_raw_batch(rows, f"{work}/landing", "20260101", 7, f"{work}/staging")
+    assert first == again
+    visible = [f for f in os.listdir(f"{work}/landing") if not f.startswith(".")]
+    assert sorted(visible) == sorted(os.path.basename(p) for p in first)
+    lines = sum(len(open(p.replace("file:", "")).read().splitlines()) - 1 for p in first)
+    assert lines == 5
