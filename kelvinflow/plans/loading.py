@@ -89,6 +89,16 @@ def load_round(spark: SparkSession, files: list[str], table: str, locations: Dat
     return load_rows(spark, read_landed_csv(spark, files), table, locations, rejects_dir, base_id)
 
 
+def archive_file(spark: SparkSession, path: str, archive_dir: str) -> str:
+    """Move a loaded file into the archive, keeping earlier archived files of the same name."""
+    name = filesystem.file_name(path)
+    target, n = name, 0
+    while filesystem.exists(spark, f"{archive_dir.rstrip('/')}/{target}"):
+        n += 1
+        target = f"{name}.{n}"
+    return filesystem.move(spark, path, archive_dir, target)
+
+
 def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
                              locations: DataFrame, rejects_dir: str | None = None) -> list[RoundReport]:
     """Load every pending landed file, round by round; return a report per round.
@@ -101,7 +111,7 @@ def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir:
     for day, files in rounds_of(filesystem.list_files(spark, landing_dir)).items():
         written, rejected, skipped, top_id = load_round(spark, files, table, locations, rejects_dir, top_id)
         for f in files:
-            filesystem.move(spark, f, archive_dir)
+            archive_file(spark, f, archive_dir)
         reports.append(RoundReport(day, len(files), skipped, written, rejected))
     return reports
 

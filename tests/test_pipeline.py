@@ -115,8 +115,9 @@ def test_incremental_load_rounds_archive_and_replay(spark, sf001):
     # Replaying the same files adds nothing.
     for name in os.listdir(f"{work}/archive"):
         os.rename(f"{work}/archive/{name}", f"{land}/{name}")
-    load_curated_incremental(spark, land, f"{work}/archive2", table, locs)
+    load_curated_incremental(spark, land, f"{work}/archive", table, locs)
     assert curated_table.read_curated(spark, table).count() == 3
+    assert "weather_raw_data_20260101_a.csv.1" in os.listdir(f"{work}/archive")
 
 
 def test_poller_retries_and_tags(spark):
