@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 
@@ -112,9 +113,10 @@ def test_incremental_load_rounds_archive_and_replay(spark, sf001):
                                                      "weather_raw_data_20260102_c.csv"]
     rejected = spark.read.parquet(f"{work}/rejects").collect()
     assert [(r.city, r.reject_reason) for r in rejected] == [("Kaarnavesi", "type_not_allowed")]
-    # Replaying the same files adds nothing.
+    # Replaying the same files adds nothing; the archive keeps both copies.
     for name in os.listdir(f"{work}/archive"):
-        os.rename(f"{work}/archive/{name}", f"{land}/{name}")
+        if not name.startswith("."):
+            shutil.copy(f"{work}/archive/{name}", f"{land}/{name}")
     load_curated_incremental(spark, land, f"{work}/archive", table, locs)
     assert curated_table.read_curated(spark, table).count() == 3
     assert "weather_raw_data_20260101_a.csv.1" in os.listdir(f"{work}/archive")
