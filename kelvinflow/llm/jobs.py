@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinflow.llm import decontamination, embedding_dedup, jaccard_join, piece_sampling, secrets, toxicity
+from kelvinflow.llm import (context_tree, decontamination, embedding_dedup, jaccard_join, licenses, passage_dedup,
+                            piece_sampling, private_data, secrets, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +25,30 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a context tree learned from the documents outside fold 1."""
+    scored = context_tree.score(_table(spark, data_dir, "documents"), _fold() != 1)
+    held_out = (_fold() == 1).alias("held_out")
+    return scored.select("doc_id", held_out, *[c for c in scored.columns if c != "doc_id"])
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families named in every document, and its notices with their places."""
+    found = licenses.with_licences(_table(spark, data_dir, "documents").select("doc_id", "text"), licenses.train())
+    families = F.filter(F.array_distinct("licences.family"), lambda f: f != licenses.UNKNOWN)
+    return found.select("doc_id", F.array_sort(families).alias("families"), "licences")
+
+
+def private_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return private_data.private_digest(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passage_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, by shingle similarity of 0.8 or more."""
     return jaccard_join.jaccard_join(_table(spark, data_dir, "documents"))

@@ -167,7 +167,7 @@ class GramTable:
         return ((keys.view(np.uint64) * _STEP) >> _U(64 - self._bits)).view(np.int64)
 
     def _build(self) -> None:
-        self._bits = max(4, (4 * len(self.keys)).bit_length())
+        self._bits = max(4, (2 * len(self.keys)).bit_length())
         self._slots = np.full(1 << self._bits, -1, np.int64)
         self._place = np.full(1 << self._bits, len(self.keys), np.int32)
         left, at = np.arange(len(self.keys)), self._first(self.keys)

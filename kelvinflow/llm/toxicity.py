@@ -131,9 +131,10 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams
     if not total[0] or not total[1]:
         none = [T.GramTable(np.zeros(0, np.int64))] * (DEPTH + 1)
         return ToxicityModel(none, [np.zeros(1)] * (DEPTH + 1), np.zeros(len(PASSAGES) + 2))
-    known = counts.where(F.col("t") + F.col("o") >= max(2, (total[0] + total[1]) / most_grams)).toPandas()
-    known = known.sort_values("gram")
-    model = ToxicityModel(*_ratios(known["gram"].to_numpy(), known[["t", "o"]].to_numpy()), np.zeros(0))
+    known = counts.where(F.col("t") + F.col("o") >= max(2, (total[0] + total[1]) / most_grams)).toArrow()
+    known = known.sort_by("gram")
+    both = np.stack([known["t"].to_numpy(), known["o"].to_numpy()], axis=1)
+    model = ToxicityModel(*_ratios(known["gram"].to_numpy(), both), np.zeros(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def features(batches):
@@ -143,10 +144,11 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams
                 yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), part.column("toxic")],
                                                  names=["x", "toxic"])
 
-    seen = rows.where("curve").select("text", "toxic").mapInArrow(features, "x array<double>, toxic long").toPandas()
-    if seen["toxic"].nunique() < 2:
+    seen = rows.where("curve").select("text", "toxic").mapInArrow(features, "x array<double>, toxic long").toArrow()
+    toxic = seen["toxic"].to_numpy().astype(float)
+    if len(np.unique(toxic)) < 2:
         return model._replace(curve=np.array([0.0] * len(PASSAGES) + [1.0, 0.0]))
-    return model._replace(curve=_fit_curve(np.stack(seen["x"]), seen["toxic"].to_numpy(float)))
+    return model._replace(curve=_fit_curve(np.array(seen["x"].to_pylist()), toxic))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "toxicity") -> DataFrame:
