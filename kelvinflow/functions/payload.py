@@ -32,9 +32,14 @@ def value_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null unless it is a JSON object."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(r"^\s*\{"), parsed)
+    """Parse JSON text into a VARIANT; null unless it is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so the text is parsed inside an outer object whose last member
+    is only reached when nothing else follows the payload.
+    """
+    outer = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
+    alone = present(outer, "$.end") & ~present(outer, "$.v[1]")
+    return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(outer, "$.v[0]", "variant"))
 
 
 def field(payload: Column, path: str) -> Column:

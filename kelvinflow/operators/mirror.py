@@ -35,7 +35,7 @@ def batch_sizes(landed: DataFrame) -> DataFrame:
     text = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in RAW_COLUMNS])
     header = len(",".join(RAW_COLUMNS)) + 1
     return landed.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("rows"), (F.sum(F.length(text) + 1) + F.lit(header)).alias("bytes"))
+        F.count(F.lit(1)).alias("rows"), (F.sum(F.octet_length(text) + 1) + F.lit(header)).alias("bytes"))
 
 
 def running_total_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

@@ -66,7 +66,9 @@ def default_observation_time(spark: SparkSession, data_dir: str,
     use_utc(spark)
     work = new_work_dir(spark, "default_time")
     name = "obs_" + work.rsplit("-", 1)[-1]
-    stamp = load_time.strftime("%Y-%m-%d %H:%M:%S")
+    if load_time.tzinfo is not None:
+        load_time = load_time.astimezone(dt.timezone.utc)
+    stamp = load_time.strftime("%Y-%m-%d %H:%M:%S.%f")
     spark.sql(f"CREATE TABLE {name} (type STRING, city STRING, description STRING, temperature DOUBLE, "
               f"feels_like DOUBLE, humidity INT, wind DOUBLE, pressure INT, "
               f"timestamp TIMESTAMP DEFAULT TIMESTAMP'{stamp}', source STRING) USING parquet LOCATION '{work}/t'")

@@ -28,6 +28,9 @@ from kelvinflow.sources.landed_csv import EXTRA_FIELD, read_landed_csv
 _DAY = re.compile(r"(\d{8})")
 
 
+UNDATED = "undated"
+
+
 @dataclass
 class RoundReport:
     """What one loading round did."""
@@ -39,13 +42,13 @@ class RoundReport:
 
 
 def rounds_of(paths: list[str]) -> dict[str, list[str]]:
-    """Landed ``.csv`` paths grouped by the yyyyMMdd in their file name, oldest round first."""
+    """Landed ``.csv`` paths grouped by the yyyyMMdd in their file name, oldest round first; undated files come last."""
     groups: dict[str, list[str]] = {}
     for p in paths:
         name = filesystem.file_name(p)
         m = _DAY.search(name)
-        if name.endswith(LANDED_SUFFIX) and m:
-            groups.setdefault(m.group(1), []).append(p)
+        if name.endswith(LANDED_SUFFIX):
+            groups.setdefault(m.group(1) if m else UNDATED, []).append(p)
     return {d: sorted(groups[d]) for d in sorted(groups)}
 
 

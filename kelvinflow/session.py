@@ -10,12 +10,13 @@ restarted driver finds them again.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from kelvinflow.sources import filesystem
+
 log = logging.getLogger(__name__)
 
 
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="kelvinflow-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
@@ -45,11 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """Return a fresh, unique folder path for one run of ``job``.
 
-    The folder lives under the shared checkpoint root; it is not created here
-    because Spark writers create their own output folders.
+    The folder lives under the shared checkpoint root, on whatever filesystem that names.
     """
     root = checkpoint_root(spark)
     path = f"{root}/kelvinflow/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    filesystem.make_dirs(spark, path)
     return path
