@@ -9,7 +9,7 @@ and then moved into place, so a half-written batch is never visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.functions.payload import RAW_COLUMNS
@@ -31,29 +31,37 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Options that read such files back as they were written, line breaks in quotes included.
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+
+
+def batch_day(spark: SparkSession, staging_dir: str, batch_id: int, today: str) -> str:
+    """Landing date of a batch: the day of its first attempt, so that a replay after midnight keeps it."""
+    folder = f"{staging_dir.rstrip('/')}/days/batch={batch_id:08d}"
+    if not filesystem.list_folders(spark, folder):
+        filesystem.make_dirs(spark, f"{folder}/{today}")
+    return filesystem.list_folders(spark, folder)[0]
+
+
 def write_raw_batch(rows: DataFrame, landing_dir: str, day: str, batch_id: int,
                     staging_dir: str) -> list[str]:
     """Write raw rows as CSV files for one batch and move them into ``landing_dir``.
 
     ``rows`` must hold the nine raw columns (numbers are written as text) and
     an ordering column ``_order``; rows are written in that order, one file
-    per Spark partition.  Replaying a batch id lands nothing twice: a file
-    name that already exists is kept.  Returns the landed file paths.
+    per Spark partition.  Replaying a batch id lands nothing twice: once a
+    batch is staged as a whole, a replay only moves the files that have not
+    been moved yet.  Returns the batch's files in ``landing_dir``.
     """
     out = rows.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS], "_order")
     staged = f"{staging_dir.rstrip('/')}/batch={batch_id:08d}"
-    (out.repartitionByRange("_order").sortWithinPartitions("_order").drop("_order")
-        .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staged))
-    landed = []
     spark = out.sparkSession
-    parts = [p for p in filesystem.list_files(spark, staged) if filesystem.file_name(p).startswith("part-")]
-    for i, part in enumerate(sorted(parts)):
-        name = f"{LANDED_PREFIX}_{day}_{batch_id:08d}_{i:05d}.csv"
-        target = f"{landing_dir.rstrip('/')}/{name}"
-        if filesystem.exists(spark, target):
-            # A replay of this micro-batch: the range split of its rows is deterministic, so the file
-            # landed by the earlier attempt already holds these rows.
-            landed.append(target)
-            continue
-        landed.append(filesystem.move(spark, part, landing_dir, name))
-    return landed
+    if not filesystem.exists(spark, f"{staged}/_SUCCESS"):
+        (out.repartitionByRange("_order").sortWithinPartitions("_order").drop("_order")
+            .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(staged))
+    start = f"{LANDED_PREFIX}_{day}_{batch_id:08d}_"
+    for part in filesystem.list_files(spark, staged):
+        name = filesystem.file_name(part)
+        if name.startswith("part-"):
+            filesystem.move(spark, part, landing_dir, f"{start}{name.split('-')[1]}.csv")
+    return [p for p in filesystem.list_files(spark, landing_dir) if filesystem.file_name(p).startswith(start)]

@@ -24,6 +24,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders lying directly in ``folder``; empty if absent."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def make_dirs(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents if absent."""
     p, fs = _fs(spark, folder)

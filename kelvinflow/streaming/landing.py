@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinflow.functions.payload import LANDED, MALFORMED, NOT_JSON, RAW_COLUMNS, flatten_columns
 from kelvinflow.operators.messages import MESSAGE_ID, with_payload
-from kelvinflow.sinks.csv_landing import CSV_WRITE_OPTIONS, write_raw_batch
+from kelvinflow.sinks.csv_landing import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, batch_day, write_raw_batch
 from kelvinflow.streaming.topics import read_topic_stream
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LandingPaths, mirror: Mir
     (parsed.where(F.col("reason").isin(NOT_JSON, MALFORMED))
         .select(*MESSAGE_ID, "timestamp", "reason", F.lit(batch_id).alias("batch"))
         .write.mode("overwrite").parquet(f"{paths.rejects_dir}/batch={batch_id}"))
-    day = clock().strftime("%Y%m%d")
+    day = batch_day(spark, paths.staging_dir, batch_id, clock().strftime("%Y%m%d"))
     landed_files = write_raw_batch(flat.drop("topic", "partition", "offset", "append_time"),
                                    paths.landing_dir, day, batch_id, paths.staging_dir)
     flat.select(*LANDED_LOG_COLUMNS).write.mode("overwrite").parquet(f"{paths.log_dir}/batch={batch_id}")
@@ -73,7 +73,7 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LandingPaths, mirror: Mir
     if mirror is not None and landed_files:
         try:
             if mirror.within_quota():
-                (spark.read.options(header="true").csv(landed_files).write.mode("overwrite")
+                (spark.read.options(**CSV_READ_OPTIONS).csv(landed_files).write.mode("overwrite")
                  .options(**CSV_WRITE_OPTIONS)
                  .csv(f"{mirror.target_root.rstrip('/')}/{mirror.folder}/{day}/batch={batch_id:08d}"))
             else:
