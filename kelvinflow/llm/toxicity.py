@@ -104,7 +104,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 100) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams: int = 1 << 21,
+def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams: int = 1 << 20,
         key: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Train on ``labels`` (key, toxic 0 or 1) and the texts they mark.
 
