@@ -68,6 +68,15 @@ def used_attempts(responses: DataFrame) -> DataFrame:
     return marked.where(F.col("ok_at").isNull() | (F.col("attempt") <= F.col("ok_at"))).drop("ok_at")
 
 
+def poll_failure_log(responses: DataFrame) -> DataFrame:
+    """Every attempt made that failed, with its reason, and whether the place was then given up for the round."""
+    made = Window.partitionBy("city", "feed", "round_start")
+    # a success ends its round, so a failed attempt is the last one only in a round without success
+    used = used_attempts(responses).withColumn("skipped", F.col("attempt") == F.max("attempt").over(made))
+    return used.where(F.col("outcome") != OK).select(
+        "city", "feed", "round_start", "attempt", "requested_at", "status", F.col("outcome").alias("reason"), "skipped")
+
+
 def fetch_outcome_per_request(responses: DataFrame) -> DataFrame:
     """Per poll round: attempts used and how the last used attempt ended."""
     used = used_attempts(responses)

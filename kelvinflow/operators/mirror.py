@@ -69,3 +69,24 @@ def mirror_plan(landed: DataFrame, objects: DataFrame, limit_gib: float) -> Data
     usage = (F.col("used") + F.col("before")) / F.lit(float(BYTES_PER_GIB))
     return joined.select("file_path", "rows", "bytes", usage.alias("usage_gib_before"),
                          (usage <= F.lit(float(limit_gib))).alias("mirrored"))
+
+
+def free_mirror_space(objects: DataFrame, limit_gib: float | None = None) -> DataFrame:
+    """The oldest mirrored files to delete, as few as bring usage within the limit; all of them if that is not enough.
+
+    Usage counts every object of every bucket.  ``limit_gib`` defaults to half the present usage.  Files are taken by
+    ``updated``, bucket and path, and each row tells the usage that is left after it.
+    """
+    sized = distinct_objects(objects).select("bucket", "path", "updated", F.coalesce(
+        counted_size(F.col("size")), F.lit(0)).alias("size_bytes"))
+    total = int(sized.agg(F.sum("size_bytes")).first()[0] or 0)
+    limit = total / 2 / BYTES_PER_GIB if limit_gib is None else float(limit_gib)
+    ours = sized.where(F.startswith("path", F.lit(MIRROR_FOLDER + "/")) & F.lit(total / BYTES_PER_GIB > limit))
+    ordered = running_total_before(ours.withColumn("age", F.struct("updated", "bucket", "path")), "age", "size_bytes",
+                                   "before").withColumn("left", F.lit(total) - F.col("before") - F.col("size_bytes"))
+    enough = ordered.where(F.col("left") / F.lit(float(BYTES_PER_GIB)) <= limit).agg(
+        F.min("age").alias("enough")).withColumn("_one", F.lit(1))
+    marked = ordered.withColumn("_one", F.lit(1)).join(F.broadcast(enough), "_one")
+    return marked.where(F.col("enough").isNull() | (F.col("age") <= F.col("enough"))).select(
+        "bucket", "path", "updated", "size_bytes", F.col("left").cast("long").alias("usage_after_bytes"),
+        F.lit(limit).alias("limit_gib"))

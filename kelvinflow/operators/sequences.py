@@ -175,44 +175,34 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
                       (~exact).alias("interpolated"))
 
 
-def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
-    """Match each forecast to the place's latest current reading in [forecast time - window, forecast time].
-
-    An as-of join without pairing rows: forecasts and readings are merged
-    into one time-ordered sequence per place and day, each forecast takes the
-    last reading at or before it (a reading at the same instant counts), and
-    the first forecasts of a day take the last reading of the latest earlier
-    day from one summary row per (city, day).  A match older than the window
-    is dropped.
+def latest_readings(forecasts: DataFrame, readings: DataFrame, window_hours: int) -> DataFrame:
+    """Add ``actual_time`` and ``actual_temp``: the place's latest reading in [forecast time - window, forecast time].
+
+    An as-of join without pairing rows: forecasts (``city``, ``timestamp`` and any other columns) and readings are
+    merged into one time-ordered sequence per place and day, each forecast takes the last reading at or before it (a
+    reading at the same instant counts), and the first forecasts of a day take the last reading of the latest earlier
+    day from one summary row per (city, day).  A match older than the window is dropped.
     """
-    obs = shared(obs.select("type", "city", "timestamp", "temperature"))
-    fc = (obs.where(F.col("type") == F.lit("weather_forecast"))
-          .select("city", "timestamp", F.lit(1).alias("kind"), F.col("temperature").alias("forecast_temp"),
-                  F.lit(None).cast("double").alias("reading_temp")))
-    cur = (obs.where(F.col("type") == F.lit("weather_current"))
-           .select("city", "timestamp", F.lit(0).alias("kind"), F.lit(None).cast("double").alias("forecast_temp"),
-                   F.col("temperature").alias("reading_temp")))
-    events = shared(_with_day(fc.unionByName(cur)))
-    reading_ts = F.when(F.col("kind") == 0, F.col("timestamp"))
+    read = readings.select("city", "timestamp", F.lit(0).alias("kind"),
+                           F.struct("timestamp", "temperature").alias("reading"))
+    events = shared(_with_day(forecasts.withColumn("kind", F.lit(1)).unionByName(read, allowMissingColumns=True)))
     back = (Window.partitionBy("city", "day").orderBy("timestamp", "kind")
             .rowsBetween(Window.unboundedPreceding, 0))
-    marked = events.select(
-        "city", "day", "timestamp", "kind", "forecast_temp",
-        F.last(reading_ts, True).over(back).alias("in_ts"),
-        F.last(F.when(F.col("kind") == 0, F.col("reading_temp")), True).over(back).alias("in_t"))
-    days = events.where(F.col("kind") == 0).groupBy("city", "day").agg(
-        F.max("timestamp").alias("d_ts"), F.max_by("reading_temp", "timestamp").alias("d_t"))
-    all_days = events.select("city", "day").distinct().join(days, ["city", "day"], "left")
+    marked = events.withColumn("same_day", F.last("reading", True).over(back)).where(F.col("kind") == 1)
+    days = events.groupBy("city", "day").agg(F.max("reading").alias("reading"))
     before = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = all_days.select("city", "day", F.last("d_ts", True).over(before).alias("c_ts"),
-                              F.last("d_t", True).over(before).alias("c_t"))
-    probes = marked.where(F.col("kind") == 1).join(carried, ["city", "day"], "left")
-    a_ts = F.coalesce(F.col("in_ts"), F.col("c_ts"))
-    a_t = F.when(F.col("in_ts").isNotNull(), F.col("in_t")).otherwise(F.col("c_t"))
-    lo = F.col("timestamp") - F.expr(f"INTERVAL {window_hours} HOURS")
-    ok = a_ts >= lo
-    actual_time = F.when(ok, a_ts)
-    actual_temp = F.when(ok, a_t)
-    return probes.select("city", F.col("timestamp").alias("forecast_time"), "forecast_temp",
-                         actual_time.alias("actual_time"), actual_temp.alias("actual_temp"),
-                         (F.col("forecast_temp") - actual_temp).alias("error_c"))
+    carried = days.select("city", "day", F.last("reading", True).over(before).alias("earlier"))
+    found = F.coalesce("same_day", "earlier")
+    recent = found["timestamp"] >= F.col("timestamp") - F.expr(f"INTERVAL {window_hours} HOURS")
+    return marked.join(carried, ["city", "day"], "left").select(
+        *forecasts.columns, F.when(recent, found["timestamp"]).alias("actual_time"),
+        F.when(recent, found["temperature"]).alias("actual_temp"))
+
+
+def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
+    """Match each stored forecast to the place's latest current reading up to ``window_hours`` before its time."""
+    obs = shared(obs.select("type", "city", "timestamp", "temperature"))
+    forecasts, readings = (obs.where(F.col("type") == t).drop("type") for t in ("weather_forecast", "weather_current"))
+    return latest_readings(forecasts, readings, window_hours).select(
+        "city", F.col("timestamp").alias("forecast_time"), F.col("temperature").alias("forecast_temp"), "actual_time",
+        "actual_temp", (F.col("temperature") - F.col("actual_temp")).alias("error_c"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelvinflow.operators import feeds, messages, storage
+from kelvinflow.operators import feeds, messages, mirror, storage
 from kelvinflow.sources import tables
 
 # Default topic names of the two feeds.
@@ -56,6 +56,11 @@ def feed_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_availability_daily(tables.feed_responses(spark, data_dir))
 
 
+def poll_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed request of both feeds, and every place given up for a round."""
+    return feeds.poll_failure_log(tables.feed_responses(spark, data_dir))
+
+
 def retry_exhaustion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed poll rounds per place and feed."""
     return feeds.retry_exhaustion_report(tables.feed_responses(spark, data_dir))
@@ -69,3 +74,8 @@ def storage_quota_check(spark: SparkSession, data_dir: str, limit_gib: float = D
 def storage_usage_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object-store usage per bucket and top-level folder."""
     return storage.storage_usage_by_prefix(tables.storage_objects(spark, data_dir))
+
+
+def free_mirror_space(spark: SparkSession, data_dir: str, limit_gib: float | None = None) -> DataFrame:
+    """The oldest mirrored files to delete to bring usage within a limit."""
+    return mirror.free_mirror_space(tables.storage_objects(spark, data_dir), limit_gib)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kelvinflow.operators import distributions, keys, models, rankings, sequences, trends
+from kelvinflow.operators import distributions, forecasts, keys, models, rankings, sequences, trends
 from kelvinflow.operators.cleaning import (clean_observations as clean_rows, dedup_first_per_key as dedup_rows,
                                            normalize_city_names, parse_observation_times)
 from kelvinflow.operators.curated import current_readings, curated_observations
@@ -48,6 +48,11 @@ def dedup_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_rows(tables.landed_rows(spark, data_dir))
 
 
+def forecast_skill_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the temperature error of forecasts grows with their lead time."""
+    return forecasts.forecast_skill_by_lead_time(tables.feed_messages(spark, data_dir), observations(spark, data_dir))
+
+
 def daily_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minimum, maximum and mean temperature per place and feed."""
     return trends.daily_temperature_trend(observations(spark, data_dir))

@@ -15,7 +15,8 @@ REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_ou
                      "redelivery_report", "check_table_constraints", "retry_exhaustion_report",
                      "land_raw_messages", "stream_reject_counts", "stream_dedup_messages",
                      "feed_availability_daily", "payload_field_profile", "read_observations_from_jdbc",
-                     "default_observation_time", "poll_current_feed", "poll_forecast_feed")
+                     "default_observation_time", "poll_current_feed", "poll_forecast_feed",
+                     "poll_failure_log", "free_mirror_space")
 # Jobs over curated observations: their statements read ``observations``, defined by the
 # common table expression in ``curated_observations.sql``.
 OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
@@ -28,7 +29,7 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
                        "parse_observation_time", "normalize_city_name", "dedup_first_per_key",
                        "reject_reason_report", "cold_spell_detection", "weather_description_runs",
                        "insert_if_absent", "gap_fill_interpolation", "export_observations_to_jdbc",
-                       "pruned_city_type_scan", "run_parameterized_sql")
+                       "pruned_city_type_scan", "run_parameterized_sql", "forecast_skill_by_lead_time")
 
 
 # Jobs over flattened topic records: their statements read ``flat``, defined by the common
