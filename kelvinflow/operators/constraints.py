@@ -65,12 +65,17 @@ def add_partition_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", partition_label(F.col("city"), F.col("type"), F.col("listed")))
 
 
-def assign_ids(df: DataFrame, base: int | F.Column = 0) -> DataFrame:
-    """Give each row a unique ``id`` above ``base``.
+def number_rows(placed: DataFrame, place: str, base: int) -> tuple[DataFrame, int]:
+    """Replace the column ``place`` by ``id``, counting on from ``base`` without gaps; also returns the last id.
 
-    Ids come from ``monotonically_increasing_id``: unique without a global sort
-    or a single-task window, and offset by the largest id already stored so a
-    later round's ids lie above all earlier ones.
+    ``place`` holds ``monotonically_increasing_id`` of persisted rows: the partition's number above 33 bits of the
+    row's place in it.  Adding up the partitions' row counts gives every partition its first id, so no row moves.
     """
-    base_col = base if isinstance(base, F.Column) else F.lit(base)
-    return df.withColumn("id", (F.monotonically_increasing_id() + base_col + F.lit(1)).cast("bigint"))
+    part, within = F.shiftright(place, 33), F.col(place).bitwiseAND((1 << 33) - 1)
+    starts, last = [], base
+    for row in placed.groupBy(part.alias("_part")).count().orderBy("_part").collect():
+        starts.append((row["_part"], last))
+        last += row["count"]
+    first = placed.sparkSession.createDataFrame(starts, "_part long, _start long")
+    numbered = placed.withColumn("_part", part).join(F.broadcast(first), "_part")
+    return numbered.withColumn("id", F.col("_start") + within + 1).drop("_part", "_start", place), last

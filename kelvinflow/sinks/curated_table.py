@@ -11,13 +11,16 @@ appended to; keys already stored are skipped by the writer's caller.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.operators.cleaning import OBSERVATION_COLUMNS
-from kelvinflow.operators.constraints import assign_ids
+from kelvinflow.operators.constraints import number_rows
 
 CURATED_DDL = ("type STRING, city STRING, description STRING, temperature DOUBLE, feels_like DOUBLE, "
                "humidity INT, wind DOUBLE, pressure INT, timestamp TIMESTAMP, id BIGINT, city_part STRING")
@@ -52,7 +55,7 @@ def append_rows(rows: DataFrame, name: str, base_id: int, partitions: int | None
 
 def append_rows_with_ids(rows: DataFrame, name: str, base_id: int,
                          partitions: int | None = None) -> tuple[int, int]:
-    """Append rows with ids above ``base_id``; return (rows written, largest id now stored).
+    """Append rows with ids counting on from ``base_id``; return (rows written, largest id now stored).
 
     Rows are range-partitioned on the sort columns before the write, so
     neither a busy place nor the shared ``other`` partition ends up in a
@@ -62,16 +65,72 @@ def append_rows_with_ids(rows: DataFrame, name: str, base_id: int,
     batch writes nothing.
     """
     spark = rows.sparkSession
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    with_ids = assign_ids(rows.select(*OBSERVATION_COLUMNS, "city_part"), base_id)
-    ordered = (with_ids.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                           *SORT_COLUMNS)
+    ordered = (rows.select(*OBSERVATION_COLUMNS, "city_part")
+               .repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), *SORT_COLUMNS)
                .sortWithinPartitions(*SORT_COLUMNS))
-    staged = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    written, top = staged.agg(F.count(F.lit(1)), F.max("id")).first()
-    if written:
-        table_cols = [f.name for f in spark.table(name).schema.fields]
-        staged.select(*table_cols).write.insertInto(name)
+    staged = ordered.withColumn("_place", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    numbered, top = number_rows(staged, "_place", base_id)
+    if top > base_id:
+        with _exact_times(spark):
+            numbered.select(*spark.table(name).columns).write.insertInto(name)
         spark.catalog.refreshTable(name)
     staged.unpersist()
-    return int(written), int(top) if top is not None else base_id
+    return top - base_id, top
+
+
+@contextmanager
+def _exact_times(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps in microseconds, whose statistics let scans skip files."""
+    setting = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def table_files(spark: SparkSession, name: str) -> DataFrame:
+    """Files and bytes of every partition of the curated table."""
+    files = read_curated(spark, name).select("city_part", "type", "_metadata.file_path", "_metadata.file_size")
+    return files.distinct().groupBy("city_part", "type").agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def _literal(value: str | None) -> str:
+    """A text as an SQL literal."""
+    return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def compact(spark: SparkSession, name: str, folder: str, target_bytes: int = 512 << 20) -> DataFrame:
+    """Rewrite partitions of many files into few in a new ``folder``; report each one's files before and after.
+
+    A partition gets no more files than its bytes need at ``target_bytes``, each sorted by place and time; partitions
+    that have no more already stay as they are.  Rows, ids included, do not change.  Every partition moves to its new
+    files in one step once all are written, so a failure part way leaves each row readable exactly once.  The old files
+    are not deleted, so running queries can finish.
+    """
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    many = {(r["city_part"], r["type"]): r for r in
+            table_files(spark, name).withColumn("needed", needed).where("files > needed").collect()}
+    schema = "city_part string, type string, files_before long, files_after long"
+    if not many:
+        return spark.createDataFrame([], schema)
+    wanted = spark.createDataFrame([(*k, r["needed"]) for k, r in many.items()], "_c string, _t string, _n long")
+    rows = read_curated(spark, name)
+    spread = rows.join(F.broadcast(wanted), F.col("city_part").eqNullSafe(F.col("_c"))
+                       & F.col("type").eqNullSafe(F.col("_t")))
+    share = F.pmod(F.xxhash64("city", F.to_date("timestamp")), F.col("_n"))
+    with _exact_times(spark):
+        (spread.withColumn("_share", share).repartition("city_part", "type", "_share")
+         .sortWithinPartitions(*SORT_COLUMNS).select(*rows.columns)
+         .write.partitionBy("city_part", "type").parquet(folder))
+    made = (spark.read.schema(rows.schema).parquet(folder).select("city_part", "type", "_metadata.file_path").distinct()
+            .groupBy("city_part", "type").agg(F.count("*").alias("files"), F.min("file_path").alias("one")).collect())
+    for r in made:
+        place = _literal(unquote(r["one"].rpartition("/")[0]))
+        spark.sql(f"ALTER TABLE {name} PARTITION (city_part = {_literal(r['city_part'])}, type = {_literal(r['type'])}) "
+                  f"SET LOCATION {place}")
+    spark.catalog.refreshTable(name)
+    return spark.createDataFrame(
+        [(r["city_part"], r["type"], many[r["city_part"], r["type"]]["files"], r["files"]) for r in made], schema)

@@ -26,9 +26,11 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 ROUND_SCHEMA = ("city string, feed string, round_start timestamp, attempts int, status int, body string, "
-                "error string")
+                "error string, failures array<struct<attempt int, requested_at timestamp, status int, reason string>>")
 # Attempts allowed per round for each feed, and the fixed wait between attempts in seconds.
 ATTEMPTS = {"weather": 5, "forecast": 1}
+# Seconds between the rounds of each feed.
+PERIOD_SECONDS = {"weather": 300, "forecast": 12 * 3600}
 WAIT_SECONDS = 10.0
 
 
@@ -74,7 +76,7 @@ class PollStreamReader(DataSourceStreamReader):
         self.feed = options.get("feed", "weather")
         self.base = options.get("base", "").rstrip("/")
         self.cities = [c for c in options.get("cities", "").split("|") if c]
-        self.period = float(options.get("period_seconds", "300"))
+        self.period = float(options.get("period_seconds", str(PERIOD_SECONDS.get(self.feed, 300))))
         self.start = float(options.get("start", str(time.time())))
         self.until = float(options["until"]) if "until" in options else None
         self.per_partition = int(options.get("places_per_partition", "8"))
@@ -119,16 +121,18 @@ class PollStreamReader(DataSourceStreamReader):
         for city in partition.cities:
             status = body = None
             error = "no attempt"
-            n = 0
+            n, failures = 0, []
             for n in range(1, limit + 1):
+                asked = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, body = replay.fetch(city, n) if replay else self._http(city)
                 if status == 200 and _is_object(body):
                     error = None
                     break
                 error = "transport_error" if status is None else ("http_error" if status != 200 else "bad_body")
+                failures.append((n, asked, status, error))
                 if n < limit and replay is None:
                     time.sleep(self.wait)
-            yield (city, self.feed, started, n, status, body if error is None else None, error)
+            yield (city, self.feed, started, n, status, body if error is None else None, error, failures)
 
     def commit(self, end: dict) -> None:
         pass
@@ -161,33 +165,59 @@ def register(spark) -> None:
     spark.dataSource.register(WeatherPollSource)
 
 
+def _kept_start(spark, checkpoint: str, start: float | None) -> float:
+    """Time of round 0: as given, or as kept beside the checkpoint since the first run."""
+    if start is not None:
+        return start
+    kept = f"{checkpoint.rstrip('/')}-start"
+    spark.createDataFrame([(time.time(),)], "start double").coalesce(1).write.mode("ignore").parquet(kept)
+    return spark.read.parquet(kept).first()["start"]
+
+
 def start_polling(spark, locations, feed: str, topic: str, topic_log: str, checkpoint: str,
-                  base: str = "", period_seconds: float = 300.0, transport: str = "http",
+                  base: str = "", period_seconds: float | None = None, transport: str = "http",
                   start: float | None = None, until: float | None = None, kafka_servers: str | None = None,
-                  processing_time: str | None = None):
+                  processing_time: str | None = None, failure_log: str | None = None):
     """Poll one feed for every location as a stream and publish each successful round's tagged payload.
 
     ``processing_time`` (such as ``"5 minutes"`` or ``"12 hours"``) keeps
     polling; without it the query runs the rounds due so far and stops.
-    Failed rounds are not published; the round log keeps them.
+    Rounds are ``period_seconds`` apart (by default 5 minutes for current readings, 12 hours for forecasts) from
+    ``start`` on, by default the time of the first run on this ``checkpoint``; a restart goes on with the next round.
+    Failed attempts are appended to ``failure_log``, by default beside the topic log: one folder for each
+    micro-batch, which a replay of that batch writes anew.
     """
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from kelvinflow.functions.payload import tag_with_topic
+    from kelvinflow.session import use_utc
     from kelvinflow.streaming.topics import publish
 
     register(spark)
+    use_utc(spark)
+    failure_log = failure_log or f"{topic_log.rstrip('/')}-failures"
     cities = [r["city"] for r in locations.select("city").distinct().orderBy("city").collect()]
     reader = (spark.readStream.format("weather_poll").option("feed", feed).option("base", base)
-              .option("cities", "|".join(cities)).option("period_seconds", str(period_seconds))
-              .option("transport", transport).option("start", str(start if start is not None else time.time())))
+              .option("cities", "|".join(cities))
+              .option("period_seconds", str(period_seconds or PERIOD_SECONDS[feed]))
+              .option("transport", transport).option("start", str(_kept_start(spark, checkpoint, start))))
     if until is not None:
         reader = reader.option("until", str(until))
     rounds = reader.load()
-    messages = rounds.where(F.col("error").isNull()).select(
-        "city", "round_start", "attempts", F.lit(topic).alias("topic"),
-        F.encode(tag_with_topic(F.col("body"), F.lit(topic)), "UTF-8").alias("value"))
-    writer = (messages.writeStream.foreachBatch(lambda df, _: publish(df, topic_log, kafka_servers))
+
+    def keep(batch, batch_id: int) -> None:
+        batch = batch.persist()  # a second read would ask again
+        failed = batch.select("city", "feed", "round_start", "error", F.inline("failures")).withColumn(
+            "skipped", F.col("error").isNotNull() & (F.col("attempt") == F.max("attempt").over(
+                Window.partitionBy("city", "feed", "round_start")))).drop("error")
+        failed.write.mode("overwrite").parquet(f"{failure_log}/batch={batch_id}")
+        publish(batch.where(F.col("error").isNull()).select(
+            F.lit(topic).alias("topic"), F.encode(tag_with_topic(F.col("body"), F.lit(topic)), "UTF-8").alias("value")),
+            topic_log, kafka_servers)
+        batch.unpersist()
+
+    writer = (rounds.writeStream.foreachBatch(keep)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

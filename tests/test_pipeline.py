@@ -248,6 +248,54 @@ def test_polling_publishes_tagged_rounds(spark, sf001):
     assert len(got) == 1 and json.loads(got[0].value) == {"name": "Kaarnavesi", "type": "weather_current"}
 
 
+def test_polling_keeps_failures_start_and_offsets_over_restarts(spark, sf001):
+    """A made-up transport log: the first place fails twice and then answers, the second is given up."""
+    from kelvinflow.streaming import poll_source
+    work = tempfile.mkdtemp(prefix="pollfail-")
+    t0 = dt.datetime(2026, 1, 1, 0, 0)
+    log = [("Kaarnavesi", "weather", t0 + dt.timedelta(minutes=5 * r), a, 200 if a == 3 else 503,
+            '{"name": "Kaarnavesi"}') for r in range(2) for a in (1, 2, 3)]
+    spark.createDataFrame(log, "city string, feed string, round_start timestamp, attempt int, status int, "
+                               "body string").write.parquet(f"{work}/log")
+    locs = tables.locations(spark, sf001).where(F.col("city").isin("Kaarnavesi", "Routasalmi"))
+    start = t0.replace(tzinfo=dt.timezone.utc).timestamp()
+    for rounds in (1, 2, 2):
+        poll_source.start_polling(spark, locs, "weather", "weather_current", f"{work}/topic", f"{work}/ckpt",
+                                  transport=f"replay:{work}/log", start=start,
+                                  until=start + 300 * rounds - 1).awaitTermination()
+    failed = spark.read.parquet(f"{work}/topic-failures")
+    assert failed.count() == 14 and failed.where("skipped").select("city", "attempt").distinct().collect() == [
+        ("Routasalmi", 5)]
+    assert failed.where("reason = 'http_error'").count() == 4
+    offsets = [r["offset"] for r in spark.read.parquet(f"{work}/topic").collect()]
+    assert len(offsets) == len(set(offsets)) == 2
+    first = poll_source._kept_start(spark, f"{work}/other", None)
+    assert poll_source._kept_start(spark, f"{work}/other", None) == first
+
+
+def test_compaction_keeps_rows_and_ids_count_on(spark, sf001):
+    work = tempfile.mkdtemp(prefix="compact-")
+    table = curated_table.create_curated_table(spark, f"{work}/curated")
+    day = dt.datetime(2026, 1, 1)
+    top = 0
+    for r in range(3):
+        rows = [("weather_current", c, None, 1.0, 1.0, 80, 1.0, 1000, day + dt.timedelta(days=r, hours=h), p)
+                for h in range(20) for c, p in (("Oulu", "other"), ("Väli d'Or", "väli d'or"))]
+        made = spark.createDataFrame(rows, "type string, city string, description string, temperature double, "
+                                           "feels_like double, humidity int, wind double, pressure int, "
+                                           "timestamp timestamp, city_part string")
+        written, top = curated_table.append_rows_with_ids(made, table, top)
+        assert written == 40 and top == curated_table.max_id(spark, table) == 40 * (r + 1)
+    before = sorted(map(tuple, curated_table.read_curated(spark, table).collect()), key=repr)
+    report = curated_table.compact(spark, table, f"{work}/compacted").collect()
+    assert len(report) == 2 and all(r["files_before"] >= 3 and r["files_after"] == 1 for r in report)
+    assert sorted(map(tuple, curated_table.read_curated(spark, table).collect()), key=repr) == before
+    assert curated_table.compact(spark, table, f"{work}/again").count() == 0
+    assert curated_table.append_rows_with_ids(made.limit(0), table, top) == (0, top)
+    assert curated_table.append_rows_with_ids(made, table, top) == (40, top + 40)
+    assert curated_table.read_curated(spark, table).count() == 160
+
+
 def test_streaming_load_loads_each_file_once(spark, sf001):
     work = tempfile.mkdtemp(prefix="sload-")
     land = os.path.join(work, "landing")
