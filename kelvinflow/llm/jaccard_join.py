@@ -118,6 +118,15 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", thres
     Rows with a null key take part and get the smallest known key of their class, or null.  Repeated rows count as
     copies.  Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
+    return _classes(docs, key, text, threshold, runs, bucket, splits, block).drop("_component")
+
+
+def _classes(docs: DataFrame, key: str, text: str, threshold: float, runs: int = 12, bucket: int = 256,
+             splits: int = 4, block: int = 384) -> DataFrame:
+    """The rows of ``jaccard_join`` with the class's own id, _component, which is null for texts without words.
+
+    Different classes can share a class_id where keys are null or repeated, but never a _component.
+    """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     member = written(rows.mapInArrow(lambda b: _sets(b, False),
@@ -144,11 +153,13 @@ def jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", thres
               .withColumn("component", F.coalesce("component", "set_id")))
     least = of_set.groupBy("component").agg(F.min("least").alias("class_id"))
     of_set = of_set.join(least, "component").select(
-        "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "set_id", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     found = member.select("key", "text_hash", "set_id").join(of_set, "set_id").drop("set_id")
     alone = (rows.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-             .select("key", "text_hash", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
-    return found.unionByName(alone).select(F.col("key").alias(key), "class_id", "n_links", "text_hash")
+             .select("key", "text_hash", F.lit(None).cast("long").alias("component"), F.col("key").alias("class_id"),
+                     F.lit(0).cast("long").alias("n_links")))
+    return found.unionByName(alone).select(F.col("key").alias(key), "class_id", "n_links", "text_hash",
+                                           F.col("component").alias("_component"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -157,10 +168,10 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     The row that stays has the smallest key of its class; among rows that share that key, the one whose text hash is
     smallest.
     """
-    found = jaccard_join(docs, key, text, threshold)
+    found = _classes(docs, key, text, threshold).where(F.col("_component").isNotNull())
     worded = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    best = (found.groupBy("class_id").agg(F.min(F.struct(F.col(key).isNull().alias("no"), F.col(key).alias("k"),
-                                                         F.col("text_hash").alias("h"))).alias("b"))
+    best = (found.groupBy("_component").agg(F.min(F.struct(F.col(key).isNull().alias("no"), F.col(key).alias("k"),
+                                                           F.col("text_hash").alias("h"))).alias("b"))
             .select(F.col("b.k").alias("_k"), F.col("b.h").alias("_h")).distinct())
     hashed = docs.where(worded).withColumn("_h", F.xxhash64(text))
     kept = (hashed.join(best.withColumnRenamed("_h", "_t"), F.col("_h").eqNullSafe(F.col("_t"))
