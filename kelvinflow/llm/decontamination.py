@@ -1,9 +1,9 @@
-"""Benchmark passages inside whole texts: SimHash of windows as long as the items, then exact comparison.
+"""Benchmark passages inside whole texts: a few shingles of each item find its places, then exact comparison.
 
-Every position of a text begins a window of each of a few lengths, and a window's fingerprint is the majority vote of
-its words' hash bits.  Items are indexed by the fingerprints of their own windows.  Fingerprints are cut into four
-blocks of 16 bits; two that differ in at most seven bits agree up to one bit in some block, so looking up every block
-finds all of them.  What is found is compared with the whole item by weighted shingles.
+A passage that is similar enough to an item lacks only a small share of the item's shingles.  Of each item, just so
+many shingles are looked up in the texts that such a passage holds at least one of them, so none is missed, whatever
+the item's length and wherever it was edited.  Around each shingle found, every passage of the item's length is
+compared with the whole item by weighted shingles.
 """
 
 from __future__ import annotations
@@ -15,128 +15,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 from kelvinflow.llm import text as T
 
-RADIUS = 7
-BLOCKS = 4
-CHUNK = 8192
 MATCH = "array<struct<item_id:long,start_word:int,end_word:int,similarity:double>>"
 
 
 class Items(NamedTuple):
-    """Benchmark items: ids, word hashes, and for each window length the index of their fingerprints."""
-
-    ids: list[int]
-    words: list[np.ndarray]
-    index: dict[int, tuple]
+    """Benchmark items: ids, numbers of words, distinct shingles with their weights, and an index for each size.
 
+    An index has the shingles of so many words to look up, and the items of shingle i: which[begin[i]:begin[i + 1]].
+    """
 
-def window_length(words: int) -> int:
-    """The longest of the lengths 8, 12, 18, 27, ... that fits into an item; short items are their own window."""
-    length = 8
-    if words < length:
-        return words
-    while length * 3 // 2 <= words:
-        length = length * 3 // 2
-    return length
+    ids: list[int]
+    words: list[int]
+    shingles: list[tuple[np.ndarray, np.ndarray]]
+    index: dict[int, tuple[T.GramTable, np.ndarray, np.ndarray]]
 
 
-def _fingerprints(hashes: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
-    """SimHash of every window of each length."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(hashes) + 1, 64), np.int16)
-    np.cumsum(bits, axis=0, dtype=np.int16, out=sums[1:])
-    return {n: np.packbits((sums[n:] - sums[:-n]) * np.int16(2) > n, axis=1).view(np.uint64).ravel()
-            for n in lengths if n <= len(hashes)}
+def _keys(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(1)).view(np.int64)
 
 
-def index_items(ids: list[int], texts: list[str | None]) -> Items:
-    """Index the first, middle and last window of each item; items without words are left out."""
+def index_items(ids: list[int], texts: list[str | None], threshold: float) -> Items:
+    """Index the rarest shingles of each item, as many as no similar passage can lack; wordless items are left out."""
     words = T.split_words(pa.array(texts, pa.string()))
-    own = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    ids, own = [i for i, w in zip(ids, own) if len(w)], [w for w in own if len(w)]
-    by_length: dict[int, list] = {}
-    for i, w in enumerate(own):
-        n = window_length(len(w))
-        prints = _fingerprints(w, [n])[n]
-        for offset in sorted({0, (len(w) - n) // 2, len(w) - n}):
-            by_length.setdefault(n, []).append((prints[offset], i, offset))
+    rows = [(i, int(n), np.unique(s, return_counts=True))
+            for i, n, s in zip(ids, np.diff(words.bounds), T.shingles(words)) if n]
+    chosen: dict[int, list] = {}
+    if rows:
+        known, uses = np.unique(np.concatenate([s for _, _, (s, _) in rows]), return_counts=True)
+    for item, (_, n, (own, weight)) in enumerate(rows):
+        order = np.argsort(uses[np.searchsorted(known, own)], kind="stable")
+        lacking = (1 - threshold) * weight.sum() + 1e-9
+        taken = own[order[:np.searchsorted(np.cumsum(weight[order]), lacking, "right") + 1]]
+        chosen.setdefault(min(n, T.SHINGLE_WORDS), []).append((_keys(taken), np.full(len(taken), item)))
     index = {}
-    for n, rows in by_length.items():
-        prints = np.array([r[0] for r in rows], np.uint64)
-        flips = np.concatenate([[0], 1 << np.arange(16)])
-        blocks = []
-        for b in range(BLOCKS):
-            value = ((prints >> np.uint64(16 * b)) & np.uint64(0xFFFF)).astype(np.int64)
-            keys, which = (value[:, None] ^ flips).ravel(), np.repeat(np.arange(len(rows)), len(flips))
-            order = np.argsort(keys, kind="stable")
-            blocks.append((np.searchsorted(keys[order], np.arange(65537)), which[order]))
-        index[n] = (prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), blocks)
-    return Items(ids, own, index)
-
-
-def _near(prints: np.ndarray, entry: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Every (window, item fingerprint) within the radius."""
-    found = []
-    for b, (begin, which) in enumerate(entry[3]):
-        value = ((prints >> np.uint64(16 * b)) & np.uint64(0xFFFF)).astype(np.int64)
-        count = begin[value + 1] - begin[value]
-        at = np.flatnonzero(count)
-        count = count[at]
-        window = np.repeat(at, count)
-        item = which[np.repeat(begin[value[at]], count) + np.arange(len(window))
-                     - np.repeat(np.cumsum(count) - count, count)]
-        near = np.bitwise_count(prints[window] ^ entry[0][item]) <= RADIUS
-        found.append(np.stack([window[near], item[near]]))
-    both = np.concatenate(found, axis=1)
-    return both[0], both[1]
-
-
-def _weighted(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shingles = T.shingles(T.Words(words, np.array([0, len(words)]), words, words))[0]
-    return np.unique(shingles, return_counts=True)
-
-
-def _similarity(a: tuple, b: tuple) -> float:
-    """Sum of the smaller weights over the sum of the larger ones; a shingle weighs as often as it occurs."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    both = np.minimum(a[1][i], b[1][j]).sum()
-    return float(both / max(a[1].sum() + b[1].sum() - both, 1))
+    for size, found in chosen.items():
+        keys, which = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(keys, kind="stable")
+        keys, begin = np.unique(keys[order], return_index=True)
+        index[size] = (T.GramTable(keys), np.append(begin, len(order)), which[order])
+    return Items([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], index)
+
+
+def _most_similar(shingles: np.ndarray, low: int, high: int, hits: np.ndarray, item: tuple) -> tuple[float, int]:
+    """Similarity and begin of the first of the most similar passages that hold one of the ``hits``.
+
+    The text's shingles are those from ``low`` to ``high``; a passage may reach over its ends.  Similarity is the sum
+    of the smaller weights over the sum of the larger ones, where a shingle weighs as often as it occurs.
+    """
+    own, weight = item
+    size = int(weight.sum())
+    best = (0.0, 0)
+    for part in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * size) + 1):
+        first, last = int(part[0]) - size + 1, int(part[-1])
+        at = np.arange(max(first, low), min(last + size, high))
+        kind = np.minimum(np.searchsorted(own, shingles[at]), len(own) - 1)
+        same = own[kind] == shingles[at]
+        at, kind = at[same], kind[same]
+        order = np.argsort(kind, kind="stable")
+        at, kind = at[order], kind[order]
+        # an occurrence counts in the passages that hold it and fewer than its weight of the same shingle before it
+        before = np.arange(len(at)) - weight[kind]
+        full, before = before >= 0, np.maximum(before, 0)
+        full &= kind[before] == kind
+        begin = np.maximum(at - size, np.where(full, at[before], at - size)) + 1
+        change = np.zeros(last - first + 2, np.int64)
+        np.add.at(change, np.clip(begin, first, last + 1) - first, 1)
+        np.add.at(change, np.clip(at + 1, first, last + 1) - first, -1)
+        both = np.cumsum(change)[:-1]
+        begins = np.arange(first, last + 1)
+        score = both / (size + np.minimum(begins + size, high) - np.maximum(begins, low) - both)
+        top = int(score.argmax())
+        if score[top] > best[0]:
+            best = (float(score[top]), first + top)
+    return best
 
 
 def _matches(words: T.Words, items: Items, threshold: float) -> list[dict[int, tuple]]:
     """For each text: the most similar place of every item found in it."""
     out: list[dict[int, tuple]] = [{} for _ in words.bounds[1:]]
-    if not items.index:
-        return out
-    lengths = sorted(items.index)
-    places = set()
-    for at in range(0, len(words.hashes), CHUNK):
-        for n, prints in _fingerprints(words.hashes[at:at + CHUNK + lengths[-1] - 1], lengths).items():
-            window, entry = _near(prints[:CHUNK], items.index[n])
-            begin = window + at
-            row = np.searchsorted(words.bounds, begin, "right") - 1
-            inside = begin + n <= words.bounds[row + 1]
-            _, item, offset, _ = items.index[n]
-            places.update(zip(row[inside].tolist(), item[entry[inside]].tolist(),
-                              (begin - offset[entry])[inside].tolist()))
-    exact = {}
-    for row, item, begin in sorted(places):
-        own, low, high = items.words[item], words.bounds[row], words.bounds[row + 1]
-        a, b = max(begin, low), min(begin + len(own), high)
-        best = out[row].get(item)
-        if b <= a or best and best[2] == 1:
-            continue
-        passage = words.hashes[a:b]
-        if len(passage) == len(own) and np.array_equal(passage, own):
-            score = 1.0
-        else:
-            if item not in exact:
-                exact[item] = _weighted(own)
-            score = _similarity(exact[item], _weighted(passage))
-        if score >= threshold and (best is None or score > best[2]):
-            out[row][item] = (int(a - low), int(b - low), score)
+    for size, (table, begin, which) in items.index.items():
+        shingles = T.rolled(words.hashes, size)
+        key = table.find(_keys(shingles))
+        at = np.flatnonzero(key < len(table.keys))
+        row = np.searchsorted(words.bounds, at, "right") - 1
+        inside = at + size <= words.bounds[row + 1]
+        at, row = at[inside], row[inside]
+        count = begin[key[at] + 1] - begin[key[at]]
+        item = which[np.repeat(begin[key[at]] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        at, row = np.repeat(at, count), np.repeat(row, count)
+        order = np.lexsort((at, item, row))
+        at, row, item = at[order], row[order], item[order]
+        edges = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(item, prepend=-1))
+        for a, b in zip(edges, np.append(edges[1:], len(at))):
+            r, i = int(row[a]), int(item[a])
+            low, high = int(words.bounds[r]), int(words.bounds[r + 1])
+            score, start = _most_similar(shingles, low, high - size + 1, at[a:b], items.shingles[i])
+            if score >= threshold:
+                out[r][i] = (max(start - low, 0), min(start + items.words[i], high) - low, score)
     return out
 
 
@@ -157,7 +134,7 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", col
     shares = -(-items.count() // items_at_once)
     for share in range(shares):
         rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(shares)) == share).orderBy("i", "t").collect()
-        shared = context.broadcast(index_items([r["i"] for r in rows], [r["t"] for r in rows]))
+        shared = context.broadcast(index_items([r["i"] for r in rows], [r["t"] for r in rows], threshold))
 
         def run(batches, shared=shared):
             kind = None

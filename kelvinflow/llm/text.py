@@ -107,18 +107,23 @@ def split_words(column: pa.Array) -> Words:
     return Words(span_hashes(byte_sums(LOWER[data]), starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
+def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` words, at most SHINGLE_WORDS, across the bounds of texts too."""
+    n = max(len(hashes) - size + 1, 0)
+    out = np.zeros(n, _U)
+    for i in range(size):
+        out += hashes[i:i + n] * _WORD_FACTORS[i]
+    return mix(out)
+
+
 def shingles(words: Words) -> list[np.ndarray]:
     """Shingle hashes of each text, one per word position that begins a shingle, repeats included."""
     h, k = words.hashes, SHINGLE_WORDS
-    n = max(len(h) - k + 1, 0)
-    rolled = np.zeros(n, _U)
-    for i in range(k):
-        rolled += h[i:i + n] * _WORD_FACTORS[i]
-    rolled = mix(rolled)
+    runs = rolled(h, k)
     out = []
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
         if b - a >= k:
-            out.append(rolled[a:b - k + 1])
+            out.append(runs[a:b - k + 1])
         else:
             out.append(mix((h[a:b] * _WORD_FACTORS[:b - a]).sum(keepdims=True, dtype=_U)) if b > a else h[:0])
     return out
