@@ -24,7 +24,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-_CONTEXT = 48
+#: Words of three letters or more, whatever punctuation touches them; whole addresses match too, so that their parts
+#: are not taken for words.
+_WORDS = (r"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)++"
+          r"|(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]{3,}+(?!\p{N})")
+_BLANK_LINE = r"\r?\n[\x20\t]*+\r?\n"
 
 
 def _digits(value: Column) -> Column:
@@ -58,23 +62,26 @@ def _kept(text: Column, kind: str) -> Column:
 
 
 def _around(text: Column, start: Column, end: Column) -> Column:
-    """Whole words within a few dozen characters of a span, with their places: letters only, in lower case."""
-    low = F.greatest(start - _CONTEXT, F.lit(0))
-    sides = [(low, start - low), (end, F.lit(_CONTEXT))]
-    return F.concat(*[_moved(matches(F.substring(text, begin + 1, size), r"(?<!\S)\p{L}{3,}(?!\S)"), begin)
-                      for begin, size in sides])
+    """Words of the paragraph that holds a span, with their places, in lower case."""
+    before = F.element_at(F.split(F.substring(text, F.lit(1), start), _BLANK_LINE), -1)
+    after = F.element_at(F.split(F.substring(text, end + 1, F.char_length(text)), _BLANK_LINE, 2), 1)
+    low = start - F.char_length(before)
+    found = matches(F.substring(text, low + 1, end - low + F.char_length(after)), _WORDS)
+    return F.transform(F.filter(found, lambda m: ~F.contains(m["value"], F.lit("@"))), lambda m: F.struct(
+        (m["start"] + low).alias("start"), (m["end"] + low).alias("end"), F.lower(m["value"]).alias("value")))
 
 
-def _moved(found: Column, by: Column) -> Column:
-    return F.transform(found, lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"),
-                                                 F.lower(m["value"]).alias("value")))
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    found = F.filter(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0)), lambda w: ~F.contains(w, F.lit("@")))
+    return F.array_distinct(F.transform(found, F.lower))
 
 
 def with_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text", column: str = "private",
                       disclosure: float = 0.8, least_texts: int = 3) -> DataFrame:
     """``docs`` with a column of personal data in each text: spans (start, rank, end, kind), by start and kind.
 
-    The kinds are email, ip, card and phone, and "term" for words close to an entity that reveal at least
+    The kinds are email, ip, card and phone, and "term" for words in an entity's paragraph that reveal at least
     ``disclosure`` of its information; only entities and pairs seen in ``least_texts`` different texts are judged.
     A null or empty text has none.  Null and repeated keys are allowed.  A column already called ``column`` is
     replaced; others stay as they are.
@@ -86,20 +93,25 @@ def with_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.array().cast("array<struct<start:int,end:int,value:string>>")), _entity(k, rank))
         for rank, k in enumerate(KINDS)])
     some = rows.where(F.rlike("whole", F.lit(r"[0-9@]"))).dropDuplicates(["_text"]).withColumn("found", found)
-    entities = written(some.where(F.size("found") > 0).select("_text", F.explode("found").alias("e"), "whole").select(
-        "_text", "e", _around(F.col("whole"), F.col("e.start"), F.col("e.end")).alias("near")), "entities")
+    entities = written(some.where(F.size("found") > 0).select("_text", F.explode("found").alias("e")), "entities")
 
-    # entities and terms are counted once for each different text
+    # entities, terms and texts are counted once for each different text
     value = F.lower(F.when(F.col("e.kind") == "email", F.col("e.value")).otherwise(_digits(F.col("e.value"))))
-    pairs = entities.select("_text", value.alias("entity"), F.explode("near").alias("t")).select(
+    places = entities.select("_text", value.alias("entity"), "e.start", "e.end")
+    often = written(places.select("_text", "entity").distinct().groupBy("entity").agg(
+        F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_texts), "frequent-entities")
+    judged = written(places.join(often.select("entity"), "entity").groupBy("_text").agg(
+        F.collect_list(F.struct("entity", "start", "end")).alias("judged")), "judged-texts")
+    near = written(rows.join(judged, "_text").dropDuplicates(["_text"]).select("_text", "whole", F.explode("judged").alias(
+        "e")).select("_text", "e.entity", _around(F.col("whole"), F.col("e.start"), F.col("e.end")).alias("near")), "near")
+    pairs = near.select("_text", "entity", F.explode("near").alias("t")).select(
         "_text", "entity", F.col("t.value").alias("term"), "t.start", "t.end")
-    often = (entities.select("_text", value.alias("entity")).distinct().groupBy("entity").agg(
-        F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_texts))
-    both = (pairs.select("_text", "entity", "term").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("n_both")).where(F.col("n_both") >= least_texts).join(often, "entity"))
-    terms = (rows.select(F.explode(F.array_distinct(F.split(F.lower("whole"), r"\s+"))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n_term")).join(both.select("term").distinct(), "term"))
-    n = F.lit(float(max(docs.count(), 2)))
+    both = written(pairs.select("_text", "entity", "term").distinct().groupBy("entity", "term").agg(
+        F.count("*").alias("n_both")).where(F.col("n_both") >= least_texts).join(often, "entity"), "pairs")
+    terms = (rows.select("_text", F.explode(_terms(F.col("whole"))).alias("term"))
+             .join(both.select("term").distinct(), "term", "left_semi").distinct()
+             .groupBy("term").agg(F.count("*").alias("n_term")))
+    n = F.lit(float(max(rows.select("_text").distinct().count(), 2)))
     revealed = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(n / F.col("n_entity"))
     telling = both.join(terms, "term").where(revealed >= disclosure).select("entity", "term")
     told = (pairs.join(telling, ["entity", "term"]).select("_text", "start", "end").distinct()
