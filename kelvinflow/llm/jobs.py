@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinflow.llm import (context_tree, decontamination, embedding_dedup, jaccard_join, licenses, passage_dedup,
-                            piece_sampling, private_data, secrets, toxicity)
+from kelvinflow.llm import (collocations, context_tree, decontamination, embedding_dedup, jaccard_join, licenses,
+                            line_dedup, passage_dedup, piece_sampling, private_data, secrets, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(_fold() != 0))
     return toxicity.with_toxicity(docs.select("doc_id", "text"), model, column="score").select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that every document loses because many documents share them, and a digest of what it keeps."""
+    return line_dedup.line_digest(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best phrases of two to five words of every language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
