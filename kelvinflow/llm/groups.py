@@ -23,6 +23,14 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_``, ``name__`` and so on that no column of ``df`` has in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def by_group(df: DataFrame, keys: Sequence[str], work: Callable[[Columns], Columns | None], schema: str) -> DataFrame:
     """Call ``work`` on the columns of every group of equal integer ``keys``; groups share sorted Arrow batches.
 

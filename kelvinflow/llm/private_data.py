@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinflow.llm.groups import written
+from kelvinflow.llm.groups import unused_name, written
 from kelvinflow.llm.spans import SPAN, counted, joined, masked, matches, no_spans
 
 KINDS = ("email", "ip", "card", "phone")
@@ -61,22 +61,24 @@ def _kept(text: Column, kind: str) -> Column:
     return F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
 
 
-def _around(text: Column, start: Column, end: Column) -> Column:
-    """Words of the paragraph that holds a span, with their places, in lower case."""
-    before = F.element_at(F.split(F.substring(text, F.lit(1), start), _BLANK_LINE), -1)
-    after = F.element_at(F.split(F.substring(text, end + 1, F.char_length(text)), _BLANK_LINE, 2), 1)
-    low = start - F.char_length(before)
-    found = matches(F.substring(text, low + 1, end - low + F.char_length(after)), _WORDS)
-    return F.transform(F.filter(found, lambda m: ~F.contains(m["value"], F.lit("@"))), lambda m: F.struct(
-        (m["start"] + low).alias("start"), (m["end"] + low).alias("end"), F.lower(m["value"]).alias("value")))
-
-
 def _terms(text: Column) -> Column:
     """The different words of a text, in lower case."""
     found = F.filter(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0)), lambda w: ~F.contains(w, F.lit("@")))
     return F.array_distinct(F.transform(found, F.lower))
 
 
+def _paragraphs(text: Column, entities: Column) -> Column:
+    """Paragraphs that hold entities, as (low: where it begins, paragraph, near: its entities)."""
+    breaks, size = matches(text, _BLANK_LINE), F.char_length(text)
+    bounds = F.zip_with(F.concat(F.array(F.lit(0)), breaks["end"]), F.concat(breaks["start"], F.array(size)),
+                        lambda low, high: F.struct(low.alias("low"), high.alias("high")))
+    with_own = F.transform(bounds, lambda p: F.struct(
+        p["low"].alias("low"), F.substring(text, p["low"] + 1, p["high"] - p["low"]).alias("paragraph"),
+        F.array_distinct(F.transform(F.filter(entities, lambda e: (e["start"] >= p["low"]) & (e["start"] < p["high"])),
+                                     lambda e: e["entity"])).alias("near")))
+    return F.filter(with_own, lambda p: F.size(p["near"]) > 0)
+
+
 def with_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text", column: str = "private",
                       disclosure: float = 0.8, least_texts: int = 3) -> DataFrame:
     """``docs`` with a column of personal data in each text: spans (start, rank, end, kind), by start and kind.
@@ -87,39 +89,44 @@ def with_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     replaced; others stay as they are.
     """
     docs = docs.drop(column)
+    own = unused_name(docs, "text_hash")
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.xxhash64(F.col(text)).alias("_text"), whole.alias("whole"))
+    rows = docs.select(F.xxhash64(F.col(text)).alias("hash"), whole.alias("whole"))
     found = F.concat(*[F.transform(F.when(F.rlike("whole", F.lit(PATTERNS[k])), _kept(F.col("whole"), k)).otherwise(
         F.array().cast("array<struct<start:int,end:int,value:string>>")), _entity(k, rank))
         for rank, k in enumerate(KINDS)])
-    some = rows.where(F.rlike("whole", F.lit(r"[0-9@]"))).dropDuplicates(["_text"]).withColumn("found", found)
-    entities = written(some.where(F.size("found") > 0).select("_text", F.explode("found").alias("e")), "entities")
+    some = rows.where(F.rlike("whole", F.lit(r"[0-9@]"))).dropDuplicates(["hash"]).withColumn("found", found)
+    holders = written(some.where(F.size("found") > 0), "texts-with-entities")
+    entities = holders.select("hash", F.explode("found").alias("e"))
 
     # entities, terms and texts are counted once for each different text
     value = F.lower(F.when(F.col("e.kind") == "email", F.col("e.value")).otherwise(_digits(F.col("e.value"))))
-    places = entities.select("_text", value.alias("entity"), "e.start", "e.end")
-    often = written(places.select("_text", "entity").distinct().groupBy("entity").agg(
+    places = entities.select("hash", value.alias("entity"), "e.start")
+    often = written(places.select("hash", "entity").distinct().groupBy("entity").agg(
         F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_texts), "frequent-entities")
-    judged = written(places.join(often.select("entity"), "entity").groupBy("_text").agg(
-        F.collect_list(F.struct("entity", "start", "end")).alias("judged")), "judged-texts")
-    near = written(rows.join(judged, "_text").dropDuplicates(["_text"]).select("_text", "whole", F.explode("judged").alias(
-        "e")).select("_text", "e.entity", _around(F.col("whole"), F.col("e.start"), F.col("e.end")).alias("near")), "near")
-    pairs = near.select("_text", "entity", F.explode("near").alias("t")).select(
-        "_text", "entity", F.col("t.value").alias("term"), "t.start", "t.end")
-    both = written(pairs.select("_text", "entity", "term").distinct().groupBy("entity", "term").agg(
+    judged = places.join(often.select("entity"), "entity").groupBy("hash").agg(
+        F.collect_list(F.struct("entity", "start")).alias("judged"))
+    around = written(holders.join(judged, "hash").select(
+        "hash", F.inline(_paragraphs(F.col("whole"), F.col("judged")))), "paragraphs")
+    both = written(around.select("hash", F.explode("near").alias("entity"), _terms(F.col("paragraph")).alias("terms"))
+                   .select("hash", "entity", F.explode("terms").alias("term")).distinct().groupBy("entity", "term").agg(
         F.count("*").alias("n_both")).where(F.col("n_both") >= least_texts).join(often, "entity"), "pairs")
-    terms = (rows.select("_text", F.explode(_terms(F.col("whole"))).alias("term"))
-             .join(both.select("term").distinct(), "term", "left_semi").distinct()
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    n = F.lit(float(max(rows.select("_text").distinct().count(), 2)))
+    # copies are dropped first, so that terms are added up within each task before they are shuffled
+    terms = written(rows.dropDuplicates(["hash"]).select(F.explode(_terms(F.col("whole"))).alias("term"))
+                    .groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= least_texts), "terms")
+    n = F.lit(float(max(rows.select("hash").distinct().count(), 2)))
     revealed = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log(n / F.col("n_entity"))
-    telling = both.join(terms, "term").where(revealed >= disclosure).select("entity", "term")
-    told = (pairs.join(telling, ["entity", "term"]).select("_text", "start", "end").distinct()
-            .select("_text", F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(TERM).alias("kind"))
-                    .alias("span")))
-    spans = (entities.select("_text", F.struct("e.start", "e.rank", "e.end", "e.kind").alias("span")).unionByName(told)
-             .groupBy("_text").agg(F.array_sort(F.collect_list("span")).alias(column)))
-    return (docs.withColumn("_text", F.xxhash64(F.col(text))).join(spans, "_text", "left").drop("_text")
+    telling = (both.join(terms, "term").where(revealed >= disclosure)
+               .groupBy("entity").agg(F.collect_list("term").alias("telling")))
+    marked = (around.select("hash", "low", "paragraph", F.explode("near").alias("entity")).join(telling, "entity")
+              .groupBy("hash", "low", "paragraph").agg(F.array_distinct(F.flatten(F.collect_list("telling"))).alias("telling")))
+    told = marked.select("hash", "low", "telling", F.explode(matches(F.col("paragraph"), _WORDS)).alias("w")).where(
+        F.array_contains("telling", F.lower("w.value"))).select("hash", F.struct(
+            (F.col("w.start") + F.col("low")).alias("start"), F.lit(len(KINDS)).alias("rank"),
+            (F.col("w.end") + F.col("low")).alias("end"), F.lit(TERM).alias("kind")).alias("span"))
+    spans = (entities.select("hash", F.struct("e.start", "e.rank", "e.end", "e.kind").alias("span")).unionByName(told)
+             .groupBy("hash").agg(F.array_sort(F.collect_list("span")).alias(column)).withColumnRenamed("hash", own))
+    return (docs.withColumn(own, F.xxhash64(F.col(text))).join(spans, own, "left").drop(own)
             .withColumn(column, F.coalesce(F.col(column).cast(SPAN), no_spans())))
 
 
