@@ -57,10 +57,9 @@ class Stream:
         flat = self.data[np.repeat(self.starts[which] - bounds[:-1], size) + np.arange(bounds[-1])]
         return pa.StringArray.from_buffers(len(which), pa.py_buffer(bounds.tobytes()), pa.py_buffer(flat.tobytes()))
 
-    def together(self, size: int) -> np.ndarray:
-        """Whether each word begins a run of ``size`` words within one piece."""
-        n = max(len(self.words) - size + 1, 0)
-        return self.piece[:n] == self.piece[size - 1:size - 1 + n]
+    def followed(self) -> np.ndarray:
+        """Whether each word but the last stands in one piece with the next."""
+        return self.piece[:-1] == self.piece[1:]
 
 
 def joined(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -113,41 +112,36 @@ def _bit_table(grams: DataFrame) -> np.ndarray:
     return table.view(_U)
 
 
-def _stripes(batches, table: np.ndarray, sizes: range):
-    """Stripes of every slice as flat rows (size, prefix, following, gram, n).
+def _columns(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], names=names.split())
 
-    A phrase counts if all its words (for pairs) or all its pairs (for longer phrases) are in ``table``.
+
+def _count_pairs(batches, words: np.ndarray):
+    """(gram, n) for the pairs of a slice whose words are both in the bit table ``words``."""
+    for _, s in _streams(batches):
+        known = _known(words, s.words)
+        at = np.flatnonzero(known[:-1] & known[1:] & s.followed())
+        yield _columns("gram n", *np.unique(joined(s.words[at], s.words[at + 1]), return_counts=True))
+
+
+def _stripes(batches, pairs: np.ndarray):
+    """Stripes of every slice as flat rows (size, prefix, following, gram, n), size being the words of the phrase.
+
+    Only phrases whose pairs are all in the bit table ``pairs`` are in.
     """
     for _, s in _streams(batches):
-        grams = s.words
-        usable = _known(table, grams) if sizes.start == 2 else None
-        for size in range(2, sizes.stop):
-            if len(s.words) < size:
-                break
-            following = s.words[size - 1:]
-            prefix, grams = grams[:len(following)], joined(grams[:len(following)], following)
-            if size == 2:
-                if sizes.start > 2:
-                    pairs = usable = _known(table, grams) & s.together(2)
-                    continue
-                usable = usable[:-1] & usable[1:] & s.together(2)
-            else:
-                usable = usable[:-1] & pairs[size - 2:]
-            at = np.flatnonzero(usable)
-            _, first, n = np.unique(grams[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), size, np.int32)), *[pa.array(x[at].view(np.int64)) for x in (prefix, following, grams)],
-                 pa.array(n.astype(np.int64))], names=["size", "prefix", "following", "gram", "n"])
-
-
-def _frequent_stripes(texts: DataFrame, known: DataFrame, sizes: range, least: int) -> DataFrame:
-    """Merged stripes over all texts, without counts below ``least``."""
-    table = texts.sparkSession.sparkContext.broadcast(_bit_table(known))
-    made = texts.mapInArrow(lambda b: _stripes(b, table.value, sizes),
-                            "size int, prefix long, following long, gram long, n long")
-    return written(made.groupBy("size", "prefix", "following", "gram").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= least), "stripes")
+        at, prefix = np.arange(max(len(s.words) - 1, 0)), s.words[:-1]
+        known = _known(pairs, joined(s.words[:-1], s.words[1:])) & s.followed()
+        for size in range(2, MOST_WORDS + 1):
+            # ``at`` is where each phrase begins, ``prefix`` its hash without the last word
+            fits = at + size - 2 < len(known)
+            fits[fits] = known[at[fits] + size - 2]
+            at, prefix = at[fits], prefix[fits]
+            following = s.words[at + size - 1]
+            grams = joined(prefix, following)
+            found, first, n = np.unique(grams, return_index=True, return_counts=True)
+            yield _columns("size prefix following gram n", np.full(len(n), size), prefix[first], following[first], found, n)
+            prefix = grams
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -162,16 +156,21 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     totals = counted.where("word is null").select("lang", F.col("n").alias("total"))
     words = written(counted.where("word is not null").mapInArrow(
         _hash_words, "lang string, word string, n long, gram long"), "words")
-    pairs = _frequent_stripes(texts, words, range(2, 3), least)
-    longer = _frequent_stripes(texts, pairs, range(3, MOST_WORDS + 1), least)
+    # pairs are only counted at first, as their stripes would hold very many rare ones
+    frequent, send = F.col("n") >= least, docs.sparkSession.sparkContext.broadcast
+    known = send(_bit_table(words))
+    pairs = texts.mapInArrow(lambda b: _count_pairs(b, known.value), "gram long, n long")
+    paired = send(_bit_table(pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(frequent)))
+    stripes = written(texts.mapInArrow(lambda b: _stripes(b, paired.value),
+                                       "size long, prefix long, following long, gram long, n long")
+                      .groupBy("size", "prefix", "following", "gram").agg(F.sum("n").alias("n")).where(frequent), "stripes")
 
     # each stripe's phrase is its prefix's phrase and one more word
     levels = [words.select("lang", F.array("word").alias("words"), "n", "gram")]
     last = words.select(F.col("gram").alias("following"), "word")
     for size in range(2, MOST_WORDS + 1):
-        stripes = (pairs if size == 2 else longer.where(F.col("size") == size)).join(last, "following")
         before = levels[-1].select("lang", "words", F.col("gram").alias("prefix"))
-        levels.append(written(stripes.join(before, "prefix").select(
+        levels.append(written(stripes.where(F.col("size") == size).join(last, "following").join(before, "prefix").select(
             "lang", F.concat("words", F.array("word")).alias("words"), "n", "gram"), "phrases"))
     return reduce(DataFrame.unionByName, levels).drop("gram"), totals
 
