@@ -206,3 +206,20 @@ def forecast_vs_actual_asof(obs: DataFrame, window_hours: int = 3) -> DataFrame:
     return latest_readings(forecasts, readings, window_hours).select(
         "city", F.col("timestamp").alias("forecast_time"), F.col("temperature").alias("forecast_temp"), "actual_time",
         "actual_temp", (F.col("temperature") - F.col("actual_temp")).alias("error_c"))
+
+
+def with_recent_peak(readings: DataFrame, hours: int = 3) -> DataFrame:
+    """Add ``peak_time`` and ``peak``: the place's highest temperature in the ``hours`` up to each reading.
+
+    Of equal peaks the latest counts; a reading can be its own.  Each reading is seen by its own stretch of ``hours``
+    and by the next, so a busy place is spread over its stretches.
+    """
+    span = hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
+    at = epoch_micros(F.col("timestamp"))
+    stretch = F.floor(at / F.lit(span))
+    seen = readings.withColumn("_own", stretch).withColumn("_stretch", F.explode(F.array(stretch, stretch + 1)))
+    before = Window.partitionBy("city", "_stretch").orderBy(at).rangeBetween(-span, 0)
+    peak = F.max(F.struct("temperature", "timestamp")).over(before)
+    return (seen.withColumn("_peak", peak).where("_own = _stretch")
+            .withColumn("peak_time", F.col("_peak.timestamp")).withColumn("peak", F.col("_peak.temperature"))
+            .drop("_own", "_stretch", "_peak"))

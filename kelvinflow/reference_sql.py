@@ -16,7 +16,7 @@ REFERENCE_QUERIES = ("storage_quota_check", "storage_usage_by_prefix", "fetch_ou
                      "land_raw_messages", "stream_reject_counts", "stream_dedup_messages",
                      "feed_availability_daily", "payload_field_profile", "read_observations_from_jdbc",
                      "default_observation_time", "poll_current_feed", "poll_forecast_feed",
-                     "poll_failure_log", "free_mirror_space")
+                     "poll_failure_log", "free_mirror_space", "load_full_forecasts")
 # Jobs over curated observations: their statements read ``observations``, defined by the
 # common table expression in ``curated_observations.sql``.
 OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humidity_histogram",
@@ -34,7 +34,8 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
 
 # Jobs over flattened topic records: their statements read ``flat``, defined by the common
 # table expression in ``flattened_messages.sql``.
-MESSAGE_QUERIES = ("late_arrival_report", "stream_latest_reading_per_city", "stream_hourly_city_windows")
+MESSAGE_QUERIES = ("late_arrival_report", "stream_latest_reading_per_city", "stream_hourly_city_windows",
+                   "stream_temperature_drop_alerts")
 
 
 def _read(name: str) -> str:
