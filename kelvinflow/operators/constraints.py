@@ -28,6 +28,13 @@ def listed_places(locations: DataFrame) -> DataFrame:
             .select(F.col("city").alias("listed_city")).distinct())
 
 
+def list_places(locations: DataFrame, places: DataFrame) -> DataFrame:
+    """``locations`` with the given places (city) listed too, so that loads give them partitions of their own."""
+    added = broadcast_if_small(places.select(F.col("city").alias("_added")).distinct())
+    return locations.join(added, locations["city"] == added["_added"], "left").withColumn(
+        "listed", F.col("listed") | F.col("_added").isNotNull()).drop("_added")
+
+
 def with_listed_flag(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``listed``: the row's city equals, exactly, a listed place's name.
 

@@ -79,3 +79,13 @@ def run_parameterized_sql(spark: SparkSession, data_dir: str, query: str = DEFAU
     table = build_curated_table(spark, data_dir)
     args = args if args is not None else {"type": CURRENT_TYPE, "t_from": dt.datetime(1970, 1, 1)}
     return run_sql(spark, table, query, args)
+
+
+def give_places_own_partitions(spark: SparkSession, data_dir: str, places: DataFrame | None = None) -> DataFrame:
+    """Build the curated table and give more places partitions of their own: all known ones, if none are named."""
+    use_utc(spark)
+    table = build_curated_table(spark, data_dir)
+    if places is None:
+        places = tables.locations(spark, data_dir).where(~F.col("listed")).select("city")
+    table = curated_table.give_own_partitions(spark, table, places, new_work_dir(spark, "own-partitions"))
+    return curated_table.read_curated(spark, table).select(*OBSERVATION_COLUMNS, "id", "city_part")

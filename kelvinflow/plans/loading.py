@@ -7,12 +7,16 @@ already stored, assign ids above all earlier ones and append to the
 partitioned table.  Rejected rows are written aside with their reason.  Only
 after a round commits are its files moved to the sibling archive folder, so
 a failed round is simply retried and a replayed file adds nothing.
+
+Unreadable files stay in the landing folder.  A ledger keeps their size, time
+and reason, so later loads pass over them until they have been repaired.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from kelvinflow.operators.cleaning import KEY, LANDED_SUFFIX, clean_parsed, pars
 from kelvinflow.operators.curated import curated_round
 from kelvinflow.operators.joins import broadcast_if_small
 from kelvinflow.sinks import curated_table
+from kelvinflow.sinks.csv_landing import CSV_READ_OPTIONS
 from kelvinflow.sources import filesystem
 from kelvinflow.functions.payload import RAW_COLUMNS
 from kelvinflow.sources.landed_csv import EXTRA_FIELD, read_landed_csv
@@ -29,6 +34,8 @@ _DAY = re.compile(r"(\d{8})")
 
 
 UNDATED = "undated"
+OVERLONG_ROW = "a row has more fields than the header"
+LEDGER = "file_name string, bytes long, modified_ms long, reason string"
 
 
 @dataclass
@@ -41,6 +48,16 @@ class RoundReport:
     rejected: int
 
 
+def unread_before(spark: SparkSession, files: list[filesystem.StoredFile], ledger: str | None) -> list[filesystem.StoredFile]:
+    """``files`` without those that the ledger has as unreadable in their present form."""
+    if ledger is None or not filesystem.exists(spark, ledger):
+        return files
+    known = {(r["file_name"], r["bytes"], r["modified_ms"]) for r in spark.read.schema(LEDGER).parquet(ledger).join(
+        F.broadcast(spark.createDataFrame([(filesystem.file_name(f.path),) for f in files], "file_name string")),
+        "file_name").distinct().collect()} if files else set()
+    return [f for f in files if (filesystem.file_name(f.path), f.size, f.modified_ms) not in known]
+
+
 def rounds_of(paths: list[str]) -> dict[str, list[str]]:
     """Landed ``.csv`` paths grouped by the yyyyMMdd in their file name, oldest round first; undated files come last."""
     groups: dict[str, list[str]] = {}
@@ -62,13 +79,13 @@ def stored_keys_in_range(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataFrame,
-              rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
+              rejects_dir: str | None, base_id: int) -> tuple[int, int, list[str], int]:
     """Load one round's landed rows (``file_path``, ``line_no``, nine raw columns, ``extra``).
 
-    Returns (rows written, rows rejected, files skipped, largest id stored).
+    Returns (rows written, rows rejected, names of unreadable files, largest id stored).
     """
     bad = broadcast_if_small(unreadable_files(rows))
-    skipped = bad.count()
+    skipped = [unquote(filesystem.file_name(r["file_path"])) for r in bad.collect()]
     readable = rows.join(bad, "file_path", "left_anti")
     cleaned = clean_parsed(parse_fields(readable)).drop("file_path", "line_no").cache()
     stored = stored_keys_in_range(curated_table.read_curated(spark, table), cleaned)
@@ -87,7 +104,7 @@ def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataF
 
 
 def load_round(spark: SparkSession, files: list[str], table: str, locations: DataFrame,
-               rejects_dir: str | None, base_id: int) -> tuple[int, int, int, int]:
+               rejects_dir: str | None, base_id: int) -> tuple[int, int, list[str], int]:
     """Load one round's files with ids above ``base_id`` (see ``load_rows``)."""
     return load_rows(spark, read_landed_csv(spark, files), table, locations, rejects_dir, base_id)
 
@@ -103,19 +120,28 @@ def archive_file(spark: SparkSession, path: str, archive_dir: str) -> str:
 
 
 def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
-                             locations: DataFrame, rejects_dir: str | None = None) -> list[RoundReport]:
+                             locations: DataFrame, rejects_dir: str | None = None, ledger: str | None = None,
+                             by_day: bool = True) -> list[RoundReport]:
     """Load every pending landed file, round by round; return a report per round.
 
-    Files lying directly in ``landing_dir`` and ending in ``.csv`` are read;
-    subfolders (such as an archive) are not.  A round with no rows writes nothing.
+    Files lying directly in ``landing_dir`` and ending in ``.csv`` are read; subfolders (such as an archive) are not.
+    A round is a day's files or, without ``by_day``, all of them; one with no rows writes nothing.  Unreadable files
+    stay where they are and are noted in ``ledger``, if given; once repaired there, the next load takes them.
     """
     reports = []
     top_id = curated_table.max_id(spark, table)
-    for day, files in rounds_of(filesystem.list_files(spark, landing_dir)).items():
+    pending = {f.path: f for f in unread_before(spark, filesystem.stored_files(spark, landing_dir), ledger)
+               if f.path.endswith(LANDED_SUFFIX)}
+    rounds = rounds_of(list(pending)) if by_day else {"all": sorted(pending)} if pending else {}
+    for day, files in rounds.items():
         written, rejected, skipped, top_id = load_round(spark, files, table, locations, rejects_dir, top_id)
-        for f in files:
+        unreadable = [pending[f] for f in files if filesystem.file_name(f) in skipped]
+        if unreadable and ledger is not None:
+            spark.createDataFrame([(filesystem.file_name(f.path), f.size, f.modified_ms, OVERLONG_ROW) for f in unreadable],
+                                  LEDGER).coalesce(1).write.mode("append").parquet(ledger)
+        for f in set(files) - {f.path for f in unreadable}:
             archive_file(spark, f, archive_dir)
-        reports.append(RoundReport(day, len(files), skipped, written, rejected))
+        reports.append(RoundReport(day, len(files), len(skipped), written, rejected))
     return reports
 
 
@@ -131,14 +157,15 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
     """Load landed files as a Structured Streaming query; the file source's log makes each file load once.
 
     New ``.csv`` files directly in ``landing_dir`` are picked up by the file
-    source, which moves them to ``archive_dir`` (a sibling folder) once their
-    micro-batch has committed.  Within a micro-batch, files are loaded in
-    rounds by the date in their names, oldest first, as in the batch loader.
+    source and moved to ``archive_dir`` (a sibling folder) once their rows are
+    stored.  Unreadable files stay; as a stream looks at each path once, a
+    repaired file is taken by ``load_curated_incremental``.  Within a
+    micro-batch, files are loaded in rounds by the date in their names, oldest
+    first, as in the batch loader.
     """
     schema = ", ".join(f"{c} string" for c in RAW_COLUMNS + (EXTRA_FIELD,))
     stream = (spark.readStream.schema(schema)
-              .options(header="true", quote='"', escape='"', pathGlobFilter="*" + LANDED_SUFFIX,
-                       cleanSource="archive", sourceArchiveDir=archive_dir)
+              .options(**CSV_READ_OPTIONS, pathGlobFilter="*" + LANDED_SUFFIX, ignoreMissingFiles="true")
               .csv(landing_dir)
               .select(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_block_start").alias("_block"), *RAW_COLUMNS, EXTRA_FIELD))
@@ -150,10 +177,16 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
                 .withColumn("_day", F.regexp_extract(name, r"(\d{8})", 1)).drop("_block").cache())
         days = sorted(r["_day"] for r in rows.select("_day").distinct().collect())
         top_id = curated_table.max_id(spark, table)
+        files = {unquote(filesystem.file_name(r["file_path"])) for r in rows.select("file_path").distinct().collect()}
         for day in days:
-            _, _, _, top_id = load_rows(spark, rows.where(F.col("_day") == day).drop("_day"), table, locations,
-                                        rejects_dir, top_id)
+            _, _, unreadable, top_id = load_rows(spark, rows.where(F.col("_day") == day).drop("_day"), table, locations,
+                                                 rejects_dir, top_id)
+            files -= set(unreadable)
         rows.unpersist()
+        # a replayed batch passes over files that are archived already: their rows are stored
+        for path in filesystem.list_files(spark, landing_dir):
+            if filesystem.file_name(path) in files:
+                archive_file(spark, path, archive_dir)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

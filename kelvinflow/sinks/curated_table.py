@@ -19,8 +19,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvinflow.functions.labels import ALLOWED_TYPES, OTHER_PARTITION, city_part
 from kelvinflow.operators.cleaning import OBSERVATION_COLUMNS
-from kelvinflow.operators.constraints import number_rows
+from kelvinflow.operators.constraints import TYPE_NOT_ALLOWED, number_rows
+from kelvinflow.operators.joins import broadcast_if_small
 
 CURATED_DDL = ("type STRING, city STRING, description STRING, temperature DOUBLE, feels_like DOUBLE, "
                "humidity INT, wind DOUBLE, pressure INT, timestamp TIMESTAMP, id BIGINT, city_part STRING")
@@ -134,3 +136,48 @@ def compact(spark: SparkSession, name: str, folder: str, target_bytes: int = 512
     spark.catalog.refreshTable(name)
     return spark.createDataFrame(
         [(r["city_part"], r["type"], many[r["city_part"], r["type"]]["files"], r["files"]) for r in made], schema)
+
+
+def _partition_folders(files: DataFrame) -> list[str]:
+    """The partitions that rows lie in, each as the SQL that adds it where its files are."""
+    found = (files.select("city_part", "type", "_metadata.file_path").groupBy("city_part", "type")
+             .agg(F.min("file_path").alias("one")).collect())
+    return [f"PARTITION (city_part = {_literal(r['city_part'])}, type = {_literal(r['type'])}) "
+            f"LOCATION {_literal(unquote(r['one'].rpartition('/')[0]))}" for r in found]
+
+
+def give_own_partitions(spark: SparkSession, name: str, places: DataFrame, folder: str, view: str | None = None) -> str:
+    """Move the stored rows of ``places`` (city) from the shared partition to partitions of their own.
+
+    The result is a new table, whose name is returned, under the new ``folder``.  Only the partitions that rows leave or
+    join are written anew; all others are shared with the old table.  That one stays whole and readable, so a failure
+    part way loses nothing; readers go over to the new table at once if they read ``view``.  Rows keep their ids.
+    Those whose type a listed place may not have are written to ``folder``/set_aside with their reason.  If no row has
+    to move, the old table's name is returned.  Later loads need the places listed (``constraints.list_places``).
+    """
+    rows = read_curated(spark, name)
+    added = broadcast_if_small(places.select(F.col("city").alias("_added")).distinct())
+    moves = (F.col("city_part") == OTHER_PARTITION) & F.col("_added").isNotNull()
+    dealt = (rows.join(added, rows["city"] == added["_added"], "left").withColumn("_moves", moves)
+             .withColumn("city_part", F.when(F.col("_moves"), city_part(F.col("city"), F.lit(True))).otherwise(F.col("city_part"))))
+    moved = dealt.where("_moves")
+    joined = moved.select("city_part", "type").distinct().collect()
+    if not joined:
+        return name
+    touched = {(r["city_part"], r["type"]) for r in joined} | {(OTHER_PARTITION, r["type"]) for r in joined}
+    listed = F.broadcast(spark.createDataFrame(list(touched), "_part string, _type string"))
+    same = F.col("city_part").eqNullSafe(F.col("_part")) & F.col("type").eqNullSafe(F.col("_type"))
+    allowed = F.col("type").isin(*ALLOWED_TYPES)
+
+    moved.where(~allowed).select(*rows.columns, F.lit(TYPE_NOT_ALLOWED).alias("reject_reason")).write.parquet(f"{folder}/set_aside")
+    with _exact_times(spark):
+        (dealt.join(listed, same, "left_semi").where(~F.col("_moves") | allowed).select(*rows.columns)
+         .repartitionByRange(*SORT_COLUMNS).sortWithinPartitions(*SORT_COLUMNS)
+         .write.partitionBy("city_part", "type").parquet(f"{folder}/moved"))
+    made = spark.read.schema(rows.schema).parquet(f"{folder}/moved")
+    partitions = _partition_folders(made) + _partition_folders(rows.join(listed, same, "left_anti"))
+    table = create_curated_table(spark, f"{folder}/table")
+    spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+    if view is not None:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+    return table

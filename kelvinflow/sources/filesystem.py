@@ -7,6 +7,8 @@ what Spark itself uses for those paths, so the same code runs everywhere.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +18,25 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Full paths of the files lying directly in ``folder`` (not in subfolders); empty if absent."""
+class StoredFile(NamedTuple):
+    """A file with what changes when it is rewritten."""
+    path: str
+    size: int
+    modified_ms: int
+
+
+def stored_files(spark: SparkSession, folder: str) -> list[StoredFile]:
+    """The files lying directly in ``folder``, with size and modification time; empty if absent."""
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+    return sorted(StoredFile(str(s.getPath().toString()), s.getLen(), s.getModificationTime())
+                  for s in fs.listStatus(p) if s.isFile())
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the files lying directly in ``folder`` (not in subfolders); empty if absent."""
+    return [f.path for f in stored_files(spark, folder)]
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:

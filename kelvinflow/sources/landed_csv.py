@@ -1,8 +1,9 @@
 """Reading landed CSV files back, with their row order and readability.
 
 Rows are read as text (every field a string) so that one bad number never
-condemns a file.  Each row carries its file and its position: the file's
-split offset and a per-split increasing id, which together give file order.
+condemns a file, and by record, so that a quoted field may hold line breaks.
+Each row carries its file and its position: the file's split offset and a
+per-split increasing id, which together give file order.
 A row with more fields than the header marks its whole file unreadable;
 shorter rows are padded with nulls.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.functions.payload import RAW_COLUMNS
+from kelvinflow.sinks.csv_landing import CSV_READ_OPTIONS
 
 EXTRA_FIELD = "extra"
 
@@ -29,7 +31,7 @@ def read_landed_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     schema = ", ".join(f"{c} string" for c in RAW_COLUMNS + (EXTRA_FIELD,))
     df = (spark.read.schema(schema)
-          .options(header="true", mode="PERMISSIVE", quote='"', escape='"')
+          .options(**CSV_READ_OPTIONS, mode="PERMISSIVE")
           .csv(list(paths)))
     # Rows of one file split stay together and in order within a task, so (split offset, id) orders a file.
     line = F.struct(F.col("_metadata.file_block_start").alias("block"),

@@ -109,8 +109,8 @@ def test_incremental_load_rounds_archive_and_replay(spark, sf001):
     assert {(r.city, r.type, r.temperature, r.city_part) for r in rows[:2]} == {
         ("Kaarnavesi", "weather_current", -3.0, "kaarnavesi"), ("Jäälampi", "weather_alerts", -3.0, "other")}
     assert (rows[2].city, rows[2].temperature, rows[2].feels_like) == ("Routasalmi", -2.0, None)
-    assert sorted(os.listdir(f"{work}/archive")) == ["weather_raw_data_20260101_a.csv", "weather_raw_data_20260102_b.csv",
-                                                     "weather_raw_data_20260102_c.csv"]
+    assert sorted(os.listdir(f"{work}/archive")) == ["weather_raw_data_20260101_a.csv", "weather_raw_data_20260102_b.csv"]
+    assert os.path.exists(f"{land}/weather_raw_data_20260102_c.csv")
     rejected = spark.read.parquet(f"{work}/rejects").collect()
     assert [(r.city, r.reject_reason) for r in rejected] == [("Kaarnavesi", "type_not_allowed")]
     # Replaying the same files adds nothing; the archive keeps both copies.
