@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvinflow.llm import text as T
-from kelvinflow.llm.groups import by_group, components, counted_pairs, in_blocks, local_roots, written
+from kelvinflow.llm.groups import by_group, components, counted_pairs, in_blocks, local_roots, unused_name, written
 
 SAMPLES = 48
 _ORDERS = np.random.default_rng(23).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
@@ -172,8 +172,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     worded = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     best = (found.groupBy("_component").agg(F.min(F.struct(F.col(key).isNull().alias("no"), F.col(key).alias("k"),
                                                            F.col("text_hash").alias("h"))).alias("b"))
-            .select(F.col("b.k").alias("_k"), F.col("b.h").alias("_h")).distinct())
-    hashed = docs.where(worded).withColumn("_h", F.xxhash64(text))
-    kept = (hashed.join(best.withColumnRenamed("_h", "_t"), F.col("_h").eqNullSafe(F.col("_t"))
-                        & F.col(key).eqNullSafe(F.col("_k")), "left_semi").dropDuplicates([key, "_h"]).drop("_h"))
+            .select("b.k", "b.h").distinct())
+    own = unused_name(docs, "_hash")
+    hashed = docs.where(worded).withColumn(own, F.xxhash64(text))
+    kept = (hashed.join(best, hashed[own].eqNullSafe(best["h"]) & hashed[key].eqNullSafe(best["k"]), "left_semi")
+            .dropDuplicates([key, own]).drop(own))
     return kept.unionByName(docs.where(~worded))

@@ -145,5 +145,5 @@ def private_digest(docs: DataFrame) -> DataFrame:
 
 def without_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data and telling terms replaced by their kind in brackets; null texts stay null."""
-    name = "_private"
+    name = unused_name(docs, "_private")
     return with_private_data(docs, key, text, name).withColumn(text, masked(F.col(text), F.col(name))).drop(name)

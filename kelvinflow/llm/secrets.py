@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelvinflow.llm.groups import unused_name
 from kelvinflow.llm.spans import as_spans, counted, joined, masked, matches, no_spans
 
 
@@ -102,9 +103,10 @@ def with_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     names = sorted({t for q in queries.values() for s in q for t in s})
+    own, hits = unused_name(docs, "_key"), unused_name(docs, "_rules")
     wanted = candidates(trigram_index(docs, key, text, names), queries).select(
-        F.col("key").alias("_key"), F.col("rules").alias("_rules"))
-    joint = docs.drop(column).join(wanted, F.col(key).eqNullSafe(F.col("_key")), "left")
+        F.col("key").alias(own), F.col("rules").alias(hits))
+    joint = docs.drop(column).join(wanted, docs[key].eqNullSafe(wanted[own]), "left")
 
     whole = F.coalesce(F.col(text), F.lit(""))
     found = []
@@ -112,9 +114,9 @@ def with_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
         kept = long_enough(matches(whole, rule.pattern, rule.group), rule.least)
         there = F.rlike(whole, F.lit(rule.pattern))
         if rule.kind in queries:
-            there = F.coalesce(F.array_contains("_rules", rule.kind), F.lit(False)) & there
+            there = F.coalesce(F.array_contains(hits, rule.kind), F.lit(False)) & there
         found.append(F.when(there, as_spans(kept, rule.kind, rank)).otherwise(no_spans()))
-    return joint.withColumn(column, F.array_sort(F.concat(*found))).drop("_key", "_rules")
+    return joint.withColumn(column, F.array_sort(F.concat(*found))).drop(own, hits)
 
 
 def long_enough(found: Column, least: int) -> Column:
@@ -132,5 +134,5 @@ def secret_digest(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; null texts stay null."""
-    name = "_secrets"
+    name = unused_name(docs, "_secrets")
     return with_secrets(docs, key, text, column=name).withColumn(text, masked(F.col(text), F.col(name))).drop(name)

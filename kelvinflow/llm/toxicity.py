@@ -104,14 +104,13 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 100) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams: int = 1 << 20,
-        key: str = "doc_id", text: str = "text") -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 4_000, key: str = "doc_id",
+        text: str = "text") -> ToxicityModel:
     """Train on ``labels`` (key, toxic 0 or 1) and the texts they mark.
 
     A quarter of the labelled texts, chosen by the hash of their key, fits the curve; the others give the counts, as
-    many toxic texts as ordinary ones.  Either part has about ``most_texts`` texts of a class at most.  A gram seen
-    once, or that makes up less than one ``most_grams``-th of all bytes, is left to shorter grams, which bounds the
-    model.  Null labels and keys are ignored; a key with several labels is toxic if one of them says so.  Without
+    many toxic texts as ordinary ones.  Either part has about ``most_texts`` texts of a class at most, which bounds the
+    model; all their grams are in it, however rare and at any size of the corpus.  Null labels and keys are ignored; a key with several labels is toxic if one of them says so.  Without
     texts of both classes, every score is 0.5.
     """
     marked = labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1)).groupBy(key).agg(
@@ -131,8 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000, most_grams
     if not total[0] or not total[1]:
         none = [T.GramTable(np.zeros(0, np.int64))] * (DEPTH + 1)
         return ToxicityModel(none, [np.zeros(1)] * (DEPTH + 1), np.zeros(len(PASSAGES) + 2))
-    known = counts.where(F.col("t") + F.col("o") >= max(2, (total[0] + total[1]) / most_grams)).toArrow()
-    known = known.sort_by("gram")
+    known = counts.toArrow().sort_by("gram")
     both = np.stack([known["t"].to_numpy(), known["o"].to_numpy()], axis=1)
     model = ToxicityModel(*_ratios(known["gram"].to_numpy(), both), np.zeros(0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
