@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.llm import decontamination, jaccard_join, piece_sampling, secrets, toxicity
+from kelvinflow.llm.groups import unused_name
 from kelvinflow.session import new_work_dir
 
 
@@ -23,7 +24,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are more likely toxic than not, judged by a model of the labelled texts."""
     model = toxicity.fit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
-    return toxicity.with_toxicity(docs, model, column="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = unused_name(docs, "_toxicity")
+    return toxicity.with_toxicity(docs, model, column=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
