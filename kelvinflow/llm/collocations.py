@@ -3,8 +3,8 @@
 Every phrase prefix keys a stripe, an associative counter of the words that follow it.  Tasks build stripes over whole
 texts; Spark merges them element by element, so a frequent prefix is spread over as many tasks as it has next words.
 The merged stripes give the extensions of each prefix, the totals of its parts and the greatest count of any longer
-phrase around it.  A phrase cannot be more frequent than its parts, so words and pairs below the least count start no
-stripes; a bit table of fixed size tells tasks which ones to leave out, and never leaves out a frequent one.
+phrase around it.  A phrase cannot be more frequent than its parts, so rare pairs and triples start no stripes;
+a bit table of fixed size tells tasks which ones to leave out, and never leaves out a frequent one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from kelvinflow.llm import text as T
 from kelvinflow.llm.groups import written
 
 MOST_WORDS = 5
-SLICE_BYTES = 1 << 22
-#: Bits of the table of frequent words or pairs; 16 MB at any size of the corpus.
+#: Bits of the table of frequent pairs and triples; 16 MB at any size of the corpus.
 TABLE_BITS = 27
 BREAKS = np.zeros(256, bool)
 BREAKS[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -57,10 +56,6 @@ class Stream:
         flat = self.data[np.repeat(self.starts[which] - bounds[:-1], size) + np.arange(bounds[-1])]
         return pa.StringArray.from_buffers(len(which), pa.py_buffer(bounds.tobytes()), pa.py_buffer(flat.tobytes()))
 
-    def followed(self) -> np.ndarray:
-        """Whether each word but the last stands in one piece with the next."""
-        return self.piece[:-1] == self.piece[1:]
-
 
 def joined(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Hash of a prefix and the word after it."""
@@ -69,7 +64,7 @@ def joined(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 def _streams(batches):
     for batch in batches:
-        for part in T.slices(batch, limit=SLICE_BYTES):
+        for part in T.slices(batch):
             yield part, Stream(part.column("text"), part.column("lang"))
 
 
@@ -116,26 +111,34 @@ def _columns(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], names=names.split())
 
 
-def _count_pairs(batches, words: np.ndarray):
-    """(gram, n) for the pairs of a slice whose words are both in the bit table ``words``."""
+def _short(s: Stream) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs and triples of a stream by the word they begin with, and whether each stands in one piece."""
+    pairs = joined(s.words[:-1], s.words[1:])
+    near = s.piece[:-1] == s.piece[1:]
+    return pairs, joined(pairs[:-1], s.words[2:]), near, near[:-1] & near[1:]
+
+
+def _count_short(batches):
+    """(gram, n) for the pairs and triples of a slice."""
     for _, s in _streams(batches):
-        known = _known(words, s.words)
-        at = np.flatnonzero(known[:-1] & known[1:] & s.followed())
-        yield _columns("gram n", *np.unique(joined(s.words[at], s.words[at + 1]), return_counts=True))
+        pairs, triples, near, nearer = _short(s)
+        yield _columns("gram n", *np.unique(np.concatenate([pairs[near], triples[nearer]]), return_counts=True))
 
 
-def _stripes(batches, pairs: np.ndarray):
+def _stripes(batches, short: np.ndarray):
     """Stripes of every slice as flat rows (size, prefix, following, gram, n), size being the words of the phrase.
 
-    Only phrases whose pairs are all in the bit table ``pairs`` are in.
+    Only pairs and triples in the bit table ``short`` are in, and longer phrases made of such triples alone.
     """
     for _, s in _streams(batches):
-        at, prefix = np.arange(max(len(s.words) - 1, 0)), s.words[:-1]
-        known = _known(pairs, joined(s.words[:-1], s.words[1:])) & s.followed()
+        pairs, triples, near, nearer = _short(s)
+        pairs, triples = near & _known(short, pairs), nearer & _known(short, triples)
+        at, prefix = np.arange(len(pairs)), s.words[:-1]
         for size in range(2, MOST_WORDS + 1):
             # ``at`` is where each phrase begins, ``prefix`` its hash without the last word
-            fits = at + size - 2 < len(known)
-            fits[fits] = known[at[fits] + size - 2]
+            known, last = (pairs, at) if size == 2 else (triples, at + size - 3)
+            fits = last < len(known)
+            fits[fits] = known[last[fits]]
             at, prefix = at[fits], prefix[fits]
             following = s.words[at + size - 1]
             grams = joined(prefix, following)
@@ -156,12 +159,11 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     totals = counted.where("word is null").select("lang", F.col("n").alias("total"))
     words = written(counted.where("word is not null").mapInArrow(
         _hash_words, "lang string, word string, n long, gram long"), "words")
-    # pairs are only counted at first, as their stripes would hold very many rare ones
-    frequent, send = F.col("n") >= least, docs.sparkSession.sparkContext.broadcast
-    known = send(_bit_table(words))
-    pairs = texts.mapInArrow(lambda b: _count_pairs(b, known.value), "gram long, n long")
-    paired = send(_bit_table(pairs.groupBy("gram").agg(F.sum("n").alias("n")).where(frequent)))
-    stripes = written(texts.mapInArrow(lambda b: _stripes(b, paired.value),
+    # pairs and triples are only counted at first, as their stripes would hold very many rare ones
+    frequent = F.col("n") >= least
+    short = texts.mapInArrow(_count_short, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    often = docs.sparkSession.sparkContext.broadcast(_bit_table(short.where(frequent)))
+    stripes = written(texts.mapInArrow(lambda b: _stripes(b, often.value),
                                        "size long, prefix long, following long, gram long, n long")
                       .groupBy("size", "prefix", "following", "gram").agg(F.sum("n").alias("n")).where(frequent), "stripes")
 
