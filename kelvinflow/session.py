@@ -21,8 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all times in the data model are UTC."""
+    """Pin the session time zone to UTC; all times in the data model are UTC.
+
+    JSON payloads are read as their senders' parsers read them: of a repeated key, the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

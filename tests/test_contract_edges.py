@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kelvinflow.functions.payload import field, parse_payload
 from kelvinflow.operators.rankings import daily_range_rank
 from kelvinflow.plans.loading import UNDATED, rounds_of
+from kelvinflow.session import use_utc
 
 
 def test_only_one_whole_object_is_a_payload(spark):
@@ -27,3 +28,10 @@ def test_equal_ranges_share_a_rank(spark):
 def test_undated_files_are_loaded_last():
     assert list(rounds_of(["x/notes.csv", "x/raw_20260102.csv", "x/raw_20260101.csv", "x/raw_20260101.txt"])) == [
         "20260101", "20260102", UNDATED]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    use_utc(spark)
+    row = spark.sql("""select '{"type": "a", "type": "b", "x": {"y": 1, "y": 2}}' as v""")
+    payload = parse_payload(F.col("v"))
+    assert tuple(row.select(field(payload, "$.type"), field(payload, "$.x.y")).first()) == ("b", "2")
