@@ -26,17 +26,16 @@ def row(path, line, city, ts, temp, feels="280", type_="weather_current", extra=
     return (path, line, type_, city, "clear", temp, feels, "80.0", "3.5", "1012", ts, extra)
 
 
-def test_cleaning_of_padded_names_and_mixed_times(spark):
-    f = "weather_raw_data/weather_raw_data_20240101_0.csv"
-    rows = [row(f, 2, "  helsinki", "2024-01-01 12:00", "285", "280"),
-            row(f, 3, "  helsinki", "2024-01-01 12:00", "285", "280"),
-            row(f, 4, "TAMPERE  ", "1713203988", "295", "285"),
-            row(f, 5, "oulu ", "1713203987", "290", "280")]
+def test_one_observation_in_many_spellings_is_stored_once(spark):
+    f = "weather_raw_data/weather_raw_data_20260110_0.csv"
+    spellings = [("\tylä-MYLLY", "2026-01-10T08:30:00+02:00"), ("Ylä-Mylly ", "1768026600"), ("ylä-mylly", "1768026600.0"),
+                 ("YLÄ-MYLLY", "2026-01-10 06:30")]
+    rows = [row(f, 2 + i, city, at, str(260 + i), "251.4") for i, (city, at) in enumerate(spellings)]
+    rows.append(row(f, 9, "o'hara", "2026-01-10 06:30:01", "273.149", None))
     got = sorted(clean_observations(landed(spark, rows)).collect(), key=lambda r: r.line_no)
-    assert [(r.city, r.timestamp, r.temperature, r.feels_like, r.humidity) for r in got] == [
-        ("Helsinki", dt.datetime(2024, 1, 1, 12, 0), 11.85, 6.85, 80),
-        ("Tampere", dt.datetime(2024, 4, 15, 17, 59, 48), 21.85, 11.85, 80),
-        ("Oulu", dt.datetime(2024, 4, 15, 17, 59, 47), 16.85, 6.85, 80)]
+    assert [(r.line_no, r.city, r.timestamp, r.temperature, r.feels_like, r.humidity) for r in got] == [
+        (2, "Ylä-Mylly", dt.datetime(2026, 1, 10, 6, 30), -13.15, -21.75, 80),
+        (9, "O'Hara", dt.datetime(2026, 1, 10, 6, 30, 1), 0.0, None, 80)]
 
 
 def test_first_row_wins_and_missing_first_loses_key(spark):
