@@ -31,12 +31,18 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# A time with a fraction or an exponent, which the parser would write in other digits.
+_FRACTIONAL_TIME = r'(?<!\\)"dt"(\s*:\s*)(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
+
 def parse_payload(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null unless it is one JSON object and nothing else.
 
+    Observation times (``dt``) keep the digits they were sent with: those that are not whole numbers become text.
     The parser stops at the end of the first value, so the text is parsed inside an outer object whose last member
     is only reached when nothing else follows the payload.
     """
+    text = F.regexp_replace(text, _FRACTIONAL_TIME, '"dt"$1"$2"')
     outer = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
     alone = present(outer, "$.end") & ~present(outer, "$.v[1]")
     return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(outer, "$.v[0]", "variant"))

@@ -68,7 +68,7 @@ def run_sql(spark: SparkSession, table: str, query: str, args: dict[str, Any] |
     Queries return their rows; statements (INSERT, CREATE, ...) run and
     return Spark's empty result.
     """
-    spark.table(table).createOrReplaceTempView("observations")
+    curated_table.read_curated(spark, table).createOrReplaceTempView("observations")
     return spark.sql(query, args=args or {})
 
 

@@ -25,7 +25,7 @@ from kelvinflow.operators.cleaning import KEY, LANDED_SUFFIX, clean_parsed, pars
 from kelvinflow.operators.curated import curated_round
 from kelvinflow.operators.joins import broadcast_if_small
 from kelvinflow.sinks import curated_table
-from kelvinflow.sinks.csv_landing import CSV_READ_OPTIONS
+from kelvinflow.sinks.csv_landing import CSV_READ_OPTIONS, landed_files
 from kelvinflow.sources import filesystem
 from kelvinflow.functions.payload import RAW_COLUMNS
 from kelvinflow.sources.landed_csv import EXTRA_FIELD, read_landed_csv
@@ -124,13 +124,14 @@ def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir:
                              by_day: bool = True) -> list[RoundReport]:
     """Load every pending landed file, round by round; return a report per round.
 
-    Files lying directly in ``landing_dir`` and ending in ``.csv`` are read; subfolders (such as an archive) are not.
+    Files ending in ``.csv`` are read if they lie directly in ``landing_dir`` or in a folder that the landing stream made
+    there for a processing date and batch; other subfolders (such as an archive) are not.
     A round is a day's files or, without ``by_day``, all of them; one with no rows writes nothing.  Unreadable files
     stay where they are and are noted in ``ledger``, if given; once repaired there, the next load takes them.
     """
     reports = []
     top_id = curated_table.max_id(spark, table)
-    pending = {f.path: f for f in unread_before(spark, filesystem.stored_files(spark, landing_dir), ledger)
+    pending = {f.path: f for f in unread_before(spark, landed_files(spark, landing_dir), ledger)
                if f.path.endswith(LANDED_SUFFIX)}
     rounds = rounds_of(list(pending)) if by_day else {"all": sorted(pending)} if pending else {}
     for day, files in rounds.items():
@@ -156,8 +157,8 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
                            processing_time: str | None = None):
     """Load landed files as a Structured Streaming query; the file source's log makes each file load once.
 
-    New ``.csv`` files directly in ``landing_dir`` are picked up by the file
-    source and moved to ``archive_dir`` (a sibling folder) once their rows are
+    New ``.csv`` files in ``landing_dir``, directly or by processing date and
+    batch, are picked up by the file source and moved to ``archive_dir`` (a sibling folder) once their rows are
     stored.  Unreadable files stay; as a stream looks at each path once, a
     repaired file is taken by ``load_curated_incremental``.  Within a
     micro-batch, files are loaded in rounds by the date in their names, oldest
@@ -184,9 +185,9 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
             files -= set(unreadable)
         rows.unpersist()
         # a replayed batch passes over files that are archived already: their rows are stored
-        for path in filesystem.list_files(spark, landing_dir):
-            if filesystem.file_name(path) in files:
-                archive_file(spark, path, archive_dir)
+        for file in landed_files(spark, landing_dir):
+            if filesystem.file_name(file.path) in files:
+                archive_file(spark, file.path, archive_dir)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -29,6 +29,15 @@ CURATED_DDL = ("type STRING, city STRING, description STRING, temperature DOUBLE
 TABLE_COLUMNS = ("id",) + OBSERVATION_COLUMNS + ("city_part",)
 SORT_COLUMNS = ("city_part", "type", "city", "timestamp")
 
+# A partition cannot be named by an empty text, so an empty type is stored as "~" and a leading "~" is doubled.
+_STORED_TYPE = "CASE WHEN type = '' OR type LIKE '~%' THEN concat('~', type) ELSE type END AS type"
+_TYPE = "CASE WHEN type LIKE '~%' THEN substring(type, 2) ELSE type END AS type"
+
+
+def _with_type(columns: list[str], type_sql: str) -> list[str]:
+    """``columns`` as SQL, with ``type_sql`` in place of the type."""
+    return [type_sql if c == "type" else f"`{c}`" for c in columns]
+
 
 def create_curated_table(spark: SparkSession, location: str, name: str | None = None) -> str:
     """Create the partitioned curated table at ``location`` if absent; return its catalog name."""
@@ -38,12 +47,18 @@ def create_curated_table(spark: SparkSession, location: str, name: str | None =
     return name
 
 
-def read_curated(spark: SparkSession, name: str) -> DataFrame:
-    """The curated table, refreshed so rows appended by other writers are seen."""
+def _stored_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The table as it is stored, refreshed so rows appended by other writers are seen."""
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def read_curated(spark: SparkSession, name: str) -> DataFrame:
+    """The curated table, refreshed; filters on ``city_part`` and ``type`` read only matching partitions."""
+    rows = _stored_rows(spark, name)
+    return rows.selectExpr(*_with_type(rows.columns, _TYPE))
+
+
 def max_id(spark: SparkSession, name: str) -> int:
     """Largest id stored, or 0 for an empty table."""
     got = read_curated(spark, name).agg(F.max("id")).first()[0]
@@ -74,7 +89,7 @@ def append_rows_with_ids(rows: DataFrame, name: str, base_id: int,
     numbered, top = number_rows(staged, "_place", base_id)
     if top > base_id:
         with _exact_times(spark):
-            numbered.select(*spark.table(name).columns).write.insertInto(name)
+            numbered.selectExpr(*_with_type(spark.table(name).columns, _STORED_TYPE)).write.insertInto(name)
         spark.catalog.refreshTable(name)
     staged.unpersist()
     return top - base_id, top
@@ -93,8 +108,8 @@ def _exact_times(spark: SparkSession) -> Iterator[None]:
 
 
 def table_files(spark: SparkSession, name: str) -> DataFrame:
-    """Files and bytes of every partition of the curated table."""
-    files = read_curated(spark, name).select("city_part", "type", "_metadata.file_path", "_metadata.file_size")
+    """Files and bytes of every partition of the curated table, by the type that names its folder."""
+    files = _stored_rows(spark, name).select("city_part", "type", "_metadata.file_path", "_metadata.file_size")
     return files.distinct().groupBy("city_part", "type").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
@@ -119,7 +134,7 @@ def compact(spark: SparkSession, name: str, folder: str, target_bytes: int = 512
     if not many:
         return spark.createDataFrame([], schema)
     wanted = spark.createDataFrame([(*k, r["needed"]) for k, r in many.items()], "_c string, _t string, _n long")
-    rows = read_curated(spark, name)
+    rows = _stored_rows(spark, name)
     spread = rows.join(F.broadcast(wanted), F.col("city_part").eqNullSafe(F.col("_c"))
                        & F.col("type").eqNullSafe(F.col("_t")))
     share = F.pmod(F.xxhash64("city", F.to_date("timestamp")), F.col("_n"))
@@ -135,7 +150,8 @@ def compact(spark: SparkSession, name: str, folder: str, target_bytes: int = 512
                   f"SET LOCATION {place}")
     spark.catalog.refreshTable(name)
     return spark.createDataFrame(
-        [(r["city_part"], r["type"], many[r["city_part"], r["type"]]["files"], r["files"]) for r in made], schema)
+        [(r["city_part"], r["type"], many[r["city_part"], r["type"]]["files"], r["files"]) for r in made],
+        schema).selectExpr("city_part", _TYPE, "files_before", "files_after")
 
 
 def _partition_folders(files: DataFrame) -> list[str]:
@@ -155,7 +171,7 @@ def give_own_partitions(spark: SparkSession, name: str, places: DataFrame, folde
     Those whose type a listed place may not have are written to ``folder``/set_aside with their reason.  If no row has
     to move, the old table's name is returned.  Later loads need the places listed (``constraints.list_places``).
     """
-    rows = read_curated(spark, name)
+    rows = _stored_rows(spark, name)
     added = broadcast_if_small(places.select(F.col("city").alias("_added")).distinct())
     moves = (F.col("city_part") == OTHER_PARTITION) & F.col("_added").isNotNull()
     dealt = (rows.join(added, rows["city"] == added["_added"], "left").withColumn("_moves", moves)
@@ -169,7 +185,8 @@ def give_own_partitions(spark: SparkSession, name: str, places: DataFrame, folde
     same = F.col("city_part").eqNullSafe(F.col("_part")) & F.col("type").eqNullSafe(F.col("_type"))
     allowed = F.col("type").isin(*ALLOWED_TYPES)
 
-    moved.where(~allowed).select(*rows.columns, F.lit(TYPE_NOT_ALLOWED).alias("reject_reason")).write.parquet(f"{folder}/set_aside")
+    (moved.where(~F.coalesce(allowed, F.lit(False)))
+     .selectExpr(*_with_type(rows.columns, _TYPE), f"'{TYPE_NOT_ALLOWED}' AS reject_reason").write.parquet(f"{folder}/set_aside"))
     with _exact_times(spark):
         (dealt.join(listed, same, "left_semi").where(~F.col("_moves") | allowed).select(*rows.columns)
          .repartitionByRange(*SORT_COLUMNS).sortWithinPartitions(*SORT_COLUMNS)
@@ -179,5 +196,5 @@ def give_own_partitions(spark: SparkSession, name: str, places: DataFrame, folde
     table = create_curated_table(spark, f"{folder}/table")
     spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
     if view is not None:
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(_with_type(rows.columns, _TYPE))} FROM {table}")
     return table

@@ -18,6 +18,7 @@ from kelvinflow.operators import feeds, storage
 from kelvinflow.operators.messages import flatten_messages
 from kelvinflow.plans.loading import load_curated_incremental
 from kelvinflow.sinks import curated_table, jdbc
+from kelvinflow.sinks.csv_landing import landed_files
 from kelvinflow.sources import tables
 from kelvinflow.sources.csv_union import read_csv_by_name
 from kelvinflow.sources.http_feed import poll_requests
@@ -72,9 +73,10 @@ def test_landing_stream_lands_once_and_resumes(spark):
     landing.start_landing(spark, topic, paths, clock=clock).awaitTermination()
     log = landing.landed_log(spark, paths)
     assert sorted(r.offset for r in log.collect()) == [0, 1, 6]
-    files = [f for f in os.listdir(paths.landing_dir) if f.endswith(".csv")]
-    assert files and all(f.startswith("weather_raw_data_20260102_") for f in files)
-    first_lines = {open(os.path.join(paths.landing_dir, f)).readline() for f in files}
+    assert sorted(os.listdir(f"{paths.landing_dir}/ingest_date=20260102")) == ["batch=00000000", "batch=00000001"]
+    files = [f.path.removeprefix("file:") for f in landed_files(spark, paths.landing_dir)]
+    assert files and all(os.path.basename(f).startswith("weather_raw_data_20260102_") for f in files)
+    first_lines = {open(f).readline() for f in files}
     assert first_lines == {HEADER}
     rejects = spark.read.parquet(paths.rejects_dir)
     assert sorted((r.offset, r.reason) for r in rejects.collect()) == [(2, "not_json"), (4, "malformed")]
@@ -364,7 +366,7 @@ def test_replayed_landing_batch_lands_nothing_twice(spark):
     first = write_raw_batch(rows, f"{work}/landing", "20260101", 7, f"{work}/staging")
     again = write_raw_batch(rows, f"{work}/landing", "20260101", 7, f"{work}/staging")
     assert first == again
-    visible = [f for f in os.listdir(f"{work}/landing") if not f.startswith(".")]
+    visible = [f for f in os.listdir(f"{work}/landing/ingest_date=20260101/batch=00000007") if not f.startswith(".")]
     assert sorted(visible) == sorted(os.path.basename(p) for p in first)
     lines = sum(len(open(p.replace("file:", "")).read().splitlines()) - 1 for p in first)
     assert lines == 5
