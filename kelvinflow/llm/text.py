@@ -83,15 +83,20 @@ def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cached[size]
 
 
-def byte_sums(data: np.ndarray) -> np.ndarray:
-    """Prefix sums of byte values times powers of an odd number, modulo 2^64, from which any span can be hashed."""
-    sums = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE_VALUES[data] * _both_powers(len(data))[0][:len(data)], out=sums[1:])
+def value_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums of 64-bit values times powers of an odd number, modulo 2^64, from which any span can be hashed."""
+    sums = np.zeros(len(values) + 1, _U)
+    np.cumsum(values * _both_powers(len(values))[0][:len(values)], out=sums[1:])
     return sums
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums of bytes, from which any span can be hashed."""
+    return value_sums(_BYTE_VALUES[data])
+
+
 def span_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hashes of the bytes from ``begin`` to ``end``; equal spans have equal hashes wherever they stand."""
+    """Hashes of the bytes or values from ``begin`` to ``end``; equal spans have equal hashes wherever they stand."""
     return mix((sums[end] - sums[begin]) * _both_powers(len(sums))[1][begin])
 
 
