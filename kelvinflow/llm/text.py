@@ -100,11 +100,11 @@ def span_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[begin]) * _both_powers(len(sums))[1][begin])
 
 
-def split_words(column: pa.Array) -> Words:
-    """Hash every word of every text."""
+def split_words(column: pa.Array, spaces: np.ndarray = SPACES) -> Words:
+    """Hash every word of every text; ``spaces`` marks the byte values that part words."""
     data, offsets = text_bytes(column)
     n = len(data)
-    space = SPACES[data]
+    space = spaces[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(~space & (edge[:-1] | np.concatenate([[True], space[:-1]])[:n]))
