@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,36 @@ def no_spans() -> Column:
     return F.array().cast(SPAN)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 128) -> Column:
+    """Every value of an integer array combined with all before it: running sums, or running maxima.
+
+    ``combine`` is associative and leaves values of 0 or more as they are when joined with 0.  Arrays are taken in
+    blocks, so that an array of many thousands of values is not copied once for every value.
+    """
+    def scan(array: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(array, start, lambda acc, x: F.struct(
+            combine(acc["at"], x).alias("at"), F.concat(acc["out"], F.array(combine(acc["at"], x))).alias("out")),
+            lambda acc: acc["out"])
+
+    def blocks(array: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(array) - 1) / block).cast("int")),
+                           lambda i: scan(F.slice(array, i * block + 1, block)))
+
+    def joined_up(parts: Column) -> Column:
+        before = scan(F.transform(parts, lambda p: F.element_at(p, -1)))
+        return F.flatten(_with(before, lambda ends: F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
+            _with(F.get(ends, i - 1), lambda end: F.transform(p, lambda x: combine(end, x)))))))
+
+    return _with(values, lambda array: F.when(F.size(array) <= block, scan(array)).otherwise(
+        _with(blocks(array), joined_up)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as (start, end, value): code points, end exclusive; value is ``group``.
 
@@ -20,14 +52,9 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern, -1)
     value = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
-                       lambda g, m: F.struct(F.char_length(g).alias("gap"), F.char_length(m).alias("own")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("out"))
-    placed = F.aggregate(sizes, start, lambda acc, x: F.struct(
-        (acc["at"] + x["gap"] + x["own"]).alias("at"),
-        F.concat(acc["out"], F.array(F.struct((acc["at"] + x["gap"]).alias("start"),
-                                              (acc["at"] + x["gap"] + x["own"]).alias("end")))).alias("out")),
-        lambda acc: acc["out"])
+    sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.char_length(g) + F.char_length(m))
+    placed = F.zip_with(running(sizes, lambda a, b: a + b), found, lambda end, m: F.struct(
+        (end - F.char_length(m)).alias("start"), end.alias("end")))
     return F.zip_with(placed, value, lambda p, v: F.struct(p["start"], p["end"], v.alias("value")))
 
 
@@ -47,12 +74,22 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; overlapping spans are replaced once."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, lambda acc, s: F.when(s["start"] < acc["at"], F.struct(
-        F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
-                                           F.lit("["), s["kind"], F.lit("]")).alias("out"))))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+def masked(text: Column, spans: Column, block: int = 1024) -> Column:
+    """``text`` with every span replaced by its kind in brackets; overlapping spans are replaced once.
+
+    ``spans`` are ordered by start.  The text is cut into blocks first, so that a piece is found without reading the
+    text from its beginning.
+    """
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / block).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * block + 1, end - start)
+
+    def replaced(blocks: Column, reach: Column) -> Column:
+        before = F.zip_with(spans, F.concat(F.array(F.lit(0)), F.slice(reach, 1, F.size(spans) - 1)), lambda s, at: F.when(
+            s["start"] >= at, F.concat(piece(blocks, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(before, ""), piece(blocks, F.element_at(reach, -1), F.char_length(text)))
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), 0)
+    reach = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) == 0, text).otherwise(_with(cut, lambda c: _with(reach, lambda r: replaced(c, r))))
