@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kelvinflow.functions.labels import CURRENT_TYPE, OTHER_PARTITION
 from kelvinflow.operators.cleaning import OBSERVATION_COLUMNS
-from kelvinflow.plans.observations import observations
+from kelvinflow.plans.observations import CURATED_TABLE, landed_observations
 from kelvinflow.session import new_work_dir, use_utc
 from kelvinflow.sinks import curated_table
 from kelvinflow.sources import tables
@@ -25,10 +25,15 @@ def build_curated_table(spark: SparkSession, data_dir: str) -> str:
     """Write all landed rows, loaded as one round, into a new partitioned curated table; return its name."""
     work = new_work_dir(spark, "curated")
     name = curated_table.create_curated_table(spark, f"{work}/table")
-    curated_table.append_rows(observations(spark, data_dir), name, 0)
+    curated_table.append_rows(landed_observations(spark, data_dir), name, 0)
     return name
 
 
+def stored_table(spark: SparkSession, data_dir: str) -> str:
+    """The curated table that the session names (``CURATED_TABLE``), else a new one made of all landed rows."""
+    return spark.conf.get(CURATED_TABLE, None) or build_curated_table(spark, data_dir)
+
+
 def partition_of(spark: SparkSession, data_dir: str, city: str) -> str:
     """The curated partition value of a place: its lower-cased name if listed, else ``other``."""
     listed = (tables.locations(spark, data_dir).where(F.col("listed") & (F.col("city") == F.lit(city)))
@@ -58,7 +63,7 @@ def pruned_city_type_scan(spark: SparkSession, data_dir: str, city: str | None =
         first = (tables.locations(spark, data_dir).where("listed").orderBy("location_id")
                  .select("city").limit(1).collect())
         city = first[0]["city"]
-    table = build_curated_table(spark, data_dir)
+    table = stored_table(spark, data_dir)
     return scan_city_type(spark, table, city, partition_of(spark, data_dir, city), type_, t_from, t_to)
 
 
@@ -74,17 +79,17 @@ def run_sql(spark: SparkSession, table: str, query: str, args: dict[str, Any] |
 
 def run_parameterized_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_SQL,
                           args: dict[str, Any] | None = None) -> DataFrame:
-    """Build the curated table and run caller-supplied SQL with bound parameters over it."""
+    """Run caller-supplied SQL with bound parameters over the curated table."""
     use_utc(spark)
-    table = build_curated_table(spark, data_dir)
+    table = stored_table(spark, data_dir)
     args = args if args is not None else {"type": CURRENT_TYPE, "t_from": dt.datetime(1970, 1, 1)}
     return run_sql(spark, table, query, args)
 
 
 def give_places_own_partitions(spark: SparkSession, data_dir: str, places: DataFrame | None = None) -> DataFrame:
-    """Build the curated table and give more places partitions of their own: all known ones, if none are named."""
+    """Give more places partitions of their own in the curated table: all known ones, if none are named."""
     use_utc(spark)
-    table = build_curated_table(spark, data_dir)
+    table = stored_table(spark, data_dir)
     if places is None:
         places = tables.locations(spark, data_dir).where(~F.col("listed")).select("city")
     table = curated_table.give_own_partitions(spark, table, places, new_work_dir(spark, "own-partitions"))

@@ -1,28 +1,45 @@
 """Jobs over curated observations, each taking ``(spark, data_dir)``.
 
-Every job starts from the rows a load stores when all readable landed files
-form one round into an empty table (Celsius, UTC), derived from the
-``landed_rows`` and ``locations`` tables in ``data_dir``; jobs about current
-readings keep only feed type ``weather_current``.
+Every job reads the curated table that the session setting ``CURATED_TABLE``
+names.  Without one it starts from the rows a load stores when all readable
+landed files form one round into an empty table (Celsius, UTC), derived from
+the ``landed_rows`` and ``locations`` tables in ``data_dir``; jobs about
+current readings keep only feed type ``weather_current``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kelvinflow.operators import distributions, forecasts, keys, models, rankings, sequences, trends
+from kelvinflow.functions.labels import OTHER_PARTITION
+from kelvinflow.operators import distributions, forecasts, keys, models, neighbours, rankings, sequences, trends
 from kelvinflow.operators.cleaning import (clean_observations as clean_rows, dedup_first_per_key as dedup_rows,
                                            normalize_city_names, parse_observation_times)
 from kelvinflow.operators.curated import current_readings, curated_observations
 from kelvinflow.operators.curated import reject_reason_report as reject_reasons
+from kelvinflow.session import use_utc
+from kelvinflow.sinks.curated_table import read_curated
 from kelvinflow.sources import tables
 
+#: Session setting that names an existing curated table for the reports to read.
+CURATED_TABLE = "spark.kelvinflow.curatedTable"
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def landed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated observations from all landed rows loaded as one round into an empty table."""
     return curated_observations(tables.landed_rows(spark, data_dir), tables.locations(spark, data_dir))
 
 
+def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored observations if the session names a curated table, else those that the landed rows give."""
+    table = spark.conf.get(CURATED_TABLE, None)
+    if not table:
+        return landed_observations(spark, data_dir)
+    use_utc(spark)
+    return read_curated(spark, table).drop("id").withColumn("listed", F.col("city_part") != OTHER_PARTITION)
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated current readings."""
     return current_readings(observations(spark, data_dir))
@@ -53,6 +70,19 @@ def forecast_skill_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame
     return forecasts.forecast_skill_by_lead_time(tables.feed_messages(spark, data_dir), observations(spark, data_dir))
 
 
+def correct_forecast_bias(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Every forecast step, corrected by the mean error that the place's forecasts had shown when it was issued."""
+    return forecasts.correct_forecast_bias(tables.feed_messages(spark, data_dir), observations(spark, data_dir),
+                                           window_days)
+
+
+def neighbour_consistency_check(spark: SparkSession, data_dir: str, radius_km: float = 300.0,
+                                max_diff: float = 10.0) -> DataFrame:
+    """Every current reading beside what nearby places measured at that time."""
+    return neighbours.neighbour_consistency_check(current(spark, data_dir), tables.locations(spark, data_dir),
+                                                  radius_km, max_diff)
+
+
 def daily_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minimum, maximum and mean temperature per place and feed."""
     return trends.daily_temperature_trend(observations(spark, data_dir))

@@ -29,7 +29,8 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
                        "parse_observation_time", "normalize_city_name", "dedup_first_per_key",
                        "reject_reason_report", "cold_spell_detection", "weather_description_runs",
                        "insert_if_absent", "gap_fill_interpolation", "export_observations_to_jdbc",
-                       "pruned_city_type_scan", "run_parameterized_sql", "forecast_skill_by_lead_time")
+                       "pruned_city_type_scan", "run_parameterized_sql", "forecast_skill_by_lead_time",
+                       "correct_forecast_bias", "neighbour_consistency_check")
 
 
 # Jobs over flattened topic records: their statements read ``flat``, defined by the common
