@@ -36,7 +36,7 @@ OBSERVATION_QUERIES = ("daily_temperature_trend", "hourly_city_resample", "humid
 # Jobs over flattened topic records: their statements read ``flat``, defined by the common
 # table expression in ``flattened_messages.sql``.
 MESSAGE_QUERIES = ("late_arrival_report", "stream_latest_reading_per_city", "stream_hourly_city_windows",
-                   "stream_temperature_drop_alerts")
+                   "stream_temperature_drop_alerts", "stream_forecast_miss_alerts")
 
 
 def _read(name: str) -> str:
