@@ -97,6 +97,12 @@ def test_collocations_match_counting_every_phrase(spark):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_words_named_like_languages_are_counted_apart(spark):
+    rows = [("je suis en ville, en fr", "fr")] * 30 + [("the fr prefix of a fr page, en", "en")] * 25
+    got = collocations.collocations(spark.createDataFrame(rows, "text string, lang string"), least=20, most=50).collect()
+    assert sorted(map(tuple, got)) == best_phrases(rows, 20, 50)
+
+
 def test_scores_do_not_depend_on_the_number_of_packed_fields():
     random = np.random.default_rng(2)
     for top in (2, 300, 1 << 20, 1 << 28):
