@@ -108,24 +108,30 @@ def weather_description_runs(current: DataFrame, max_gap_seconds: int = SECONDS_
 def rolling_24h_temperature(current: DataFrame, hours: int = 24) -> DataFrame:
     """For each reading, count and mean of the place's readings in (t - hours, t], itself included.
 
-    Each reading is placed in its own day's window partition and, as context,
-    in the following day(s) the look-back reaches, so windows stay bounded
-    to a few days of one place.
+    Each reading joins the window when it is taken and leaves it ``hours`` later, so a running sum over both gives
+    every window in one pass, however many readings it holds.  Each reading is placed in its own day's window partition
+    and, as context, in the following day(s) the look-back reaches, so windows stay bounded to a few days of one place.
     """
     span_days = -(-hours // 24)  # days the look-back can reach back
-    base = current.select("city", "timestamp", "temperature").withColumn("day", utc_day(F.col("timestamp")))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(span_days)))
-    spread = base.select("*", copies.alias("shift")).select(
-        "city", "timestamp", "temperature", F.date_add(F.col("day"), F.col("shift")).alias("bucket"),
-        (F.col("shift") == 0).alias("own"))
-    lookback = hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
-    w = (Window.partitionBy("city", "bucket").orderBy(epoch_micros(F.col("timestamp")))
-         .rangeBetween(-lookback + 1, 0))
-    scored = spread.select("city", "timestamp", "temperature", "own",
-                           F.count(F.lit(1)).over(w).alias("n_window"),
-                           F.sum(hundredths(F.col("temperature"))).over(w).alias("sum_h"))
+    lookback = F.lit(hours * SECONDS_PER_HOUR * MICROS_PER_SECOND)
+    at, value = epoch_micros(F.col("timestamp")), hundredths(F.col("temperature"))
+    base = current.select("city", "timestamp", "temperature", utc_day(F.col("timestamp")).alias("day"), at.alias("at"),
+                          value.alias("h"), F.explode(F.sequence(F.lit(0), F.lit(span_days))).alias("shift"))
+    joins = F.struct(F.col("at"), F.lit(1).alias("n"), "h", F.col("h").isNotNull().cast("int").alias("n_h"),
+                     (F.col("shift") == 0).alias("own"))
+    leaves = F.struct((F.col("at") + lookback).alias("at"), F.lit(-1).alias("n"), (-F.col("h")).alias("h"),
+                      (-F.col("h").isNotNull().cast("int")).alias("n_h"), F.lit(False).alias("own"))
+    changes = base.select("city", "timestamp", "temperature", F.date_add("day", F.col("shift")).alias("bucket"),
+                          F.inline(F.array(joins, leaves)))
+    # a reading that leaves after the bucket's day is over changes nothing there
+    changes = changes.where(utc_day(F.timestamp_micros("at")) <= F.col("bucket"))
+    so_far = (Window.partitionBy("city", "bucket").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    scored = changes.select("city", "timestamp", "temperature", "own", F.sum("n").over(so_far).alias("n_window"),
+                            F.sum("h").over(so_far).alias("sum_h"), F.sum("n_h").over(so_far).alias("n_h"))
+    total = F.when(F.col("n_h") > 0, F.col("sum_h"))
     return scored.where("own").select("city", "timestamp", "temperature", "n_window",
-                                      mean_from_hundredths(F.col("sum_h"), F.col("n_window")).alias("avg_24h"))
+                                      mean_from_hundredths(total, F.col("n_window")).alias("avg_24h"))
 
 
 def gap_fill_interpolation(current: DataFrame) -> DataFrame:

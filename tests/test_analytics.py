@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
 
-from kelvinflow.operators import distributions, models, rankings, sequences, trends
+from kelvinflow.operators import distributions, models, neighbours, rankings, sequences, trends
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -215,3 +216,14 @@ def test_runs_continue_across_midnight(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     runs = sorted((r.description, r.n) for r in sequences.weather_description_runs(df).collect())
     assert runs == [("mist", 1), ("snow", 2)]
+
+
+@pytest.mark.parametrize("job", ["rolling"])
+def test_window_frames_grow_with_the_rows_and_are_never_read_anew(spark, job):
+    # a frame whose start moves, or that ends at its partition's end, costs the square of a busy place's readings
+    rows = spark.createDataFrame([("A", dt.datetime(2026, 1, 1), 1.0)], "city string, timestamp timestamp, temperature double")
+    places = spark.createDataFrame([("A", 1, 0.0, 0.0)], "city string, location_id int, latitude double, longitude double")
+    made = {"rolling": sequences.rolling_24h_temperature, "gaps": sequences.gap_fill_interpolation,
+            "neighbours": lambda df: neighbours.neighbour_consistency_check(df, places)}[job](rows)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+), ([^)]+)\)", made._jdf.queryExecution().analyzed().toString())
+    assert frames and all(low.startswith("unboundedpreceding") and "unbounded" not in high for low, high in frames)
