@@ -139,7 +139,8 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
 
     Grid hours run from the first reading rounded up to the hour through the
     last reading.  Neighbours are found with windows over (city, day) and
-    stitched across days through one summary row per (city, day).
+    stitched across days through one summary row per (city, day).  Later neighbours are looked up in falling order of
+    time: a frame that reaches to the end of its partition would be read anew for every row.
     """
     readings = shared(current.select("city", "timestamp", "temperature"))
     span = readings.groupBy("city").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
@@ -152,22 +153,23 @@ def gap_fill_interpolation(current: DataFrame) -> DataFrame:
     events = shared(_with_day(events))
     reading_ts = F.when(F.col("kind") == 0, F.col("timestamp"))
     reading_t = F.when(F.col("kind") == 0, F.col("temperature"))
-    order = [F.col("timestamp"), F.col("kind")]
-    back = Window.partitionBy("city", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy("city", "day").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    rising = [F.col("timestamp"), F.col("kind")]
+    falling = [c.desc() for c in rising]
+    back, ahead = (Window.partitionBy("city", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+                   for order in (rising, falling))
     marked = events.select(
         "city", "day", "timestamp", "kind",
         F.last(reading_ts, True).over(back).alias("p_ts"), F.last(reading_t, True).over(back).alias("p_t"),
-        F.first(reading_ts, True).over(ahead).alias("n_ts"), F.first(reading_t, True).over(ahead).alias("n_t"))
+        F.last(reading_ts, True).over(ahead).alias("n_ts"), F.last(reading_t, True).over(ahead).alias("n_t"))
     days = events.groupBy("city", "day").agg(
         F.max(reading_ts).alias("d_last_ts"), F.max_by(reading_t, reading_ts).alias("d_last_t"),
         F.min(reading_ts).alias("d_first_ts"), F.min_by(reading_t, reading_ts).alias("d_first_t"))
-    before = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("city").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    before, after = (Window.partitionBy("city").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                     for order in (F.col("day"), F.col("day").desc()))
     carried = days.select(
         "city", "day",
         F.last("d_last_ts", True).over(before).alias("c_p_ts"), F.last("d_last_t", True).over(before).alias("c_p_t"),
-        F.first("d_first_ts", True).over(after).alias("c_n_ts"), F.first("d_first_t", True).over(after).alias("c_n_t"))
+        F.last("d_first_ts", True).over(after).alias("c_n_ts"), F.last("d_first_t", True).over(after).alias("c_n_t"))
     pts = marked.where(F.col("kind") == 1).join(carried, ["city", "day"], "left")
     p_ts = F.coalesce(F.col("p_ts"), F.col("c_p_ts"))
     p_t = F.when(F.col("p_ts").isNotNull(), F.col("p_t")).otherwise(F.col("c_p_t"))
