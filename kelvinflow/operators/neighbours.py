@@ -60,9 +60,10 @@ def neighbour_consistency_check(readings: DataFrame, locations: DataFrame, radiu
     given = rows.select(F.col("city").alias("neighbour"), F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"),
                         "at", F.lit(0).alias("kind"), F.struct("at", "temperature").alias("reading"))
     both = given.unionByName(asks, allowMissingColumns=True)
-    order = Window.partitionBy("neighbour", "stretch").orderBy("at", "kind")
-    before = F.last("reading", True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("reading", True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    # later readings are looked up in falling order: a frame to the end of a stretch would be read anew for every row
+    before, after = (F.last("reading", True).over(Window.partitionBy("neighbour", "stretch").orderBy(*order)
+                                                  .rowsBetween(Window.unboundedPreceding, 0))
+                     for order in (("at", "kind"), (F.col("at").desc(), F.col("kind").desc())))
     found = both.select("*", before.alias("before"), after.alias("after")).where("kind = 1")
     back, ahead = F.col("at") - F.col("before.at"), F.col("after.at") - F.col("at")
     nearest = (F.when((back <= span) & (ahead.isNull() | (back <= ahead)), F.col("before.temperature"))

@@ -218,7 +218,7 @@ def test_runs_continue_across_midnight(spark):
     assert runs == [("mist", 1), ("snow", 2)]
 
 
-@pytest.mark.parametrize("job", ["rolling", "gaps"])
+@pytest.mark.parametrize("job", ["rolling", "gaps", "neighbours"])
 def test_window_frames_grow_with_the_rows_and_are_never_read_anew(spark, job):
     # a frame whose start moves, or that ends at its partition's end, costs the square of a busy place's readings
     rows = spark.createDataFrame([("A", dt.datetime(2026, 1, 1), 1.0)], "city string, timestamp timestamp, temperature double")
