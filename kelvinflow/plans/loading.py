@@ -1,12 +1,14 @@
 """Incremental load of landed CSV files into the curated table.
 
 Rounds are the landed files grouped by the processing date in their names,
-oldest first.  Each round is one distributed job: read the round's files as
-text, skip files with an over-long row, clean, check constraints, skip keys
-already stored, assign ids above all earlier ones and append to the
-partitioned table.  Rejected rows are written aside with their reason.  Only
-after a round commits are its files moved to the sibling archive folder, so
-a failed round is simply retried and a replayed file adds nothing.
+oldest first.  All pending rounds are loaded together, so a backlog of many days
+takes as many jobs as one day: read the files as text, skip files with an
+over-long row, clean every round by itself, check constraints, skip keys that
+are stored or in an earlier round, assign ids round by round above all earlier
+ones and append to the partitioned table.  Rejected rows are written aside with
+their reason.  Only after the rounds commit are their files moved to the sibling
+archive folder, so a failed load is simply retried and a replayed file adds
+nothing.
 
 Unreadable files stay in the landing folder.  A ledger keeps their size, time
 and reason, so later loads pass over them until they have been repaired.
@@ -18,7 +20,7 @@ import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinflow.operators.cleaning import KEY, LANDED_SUFFIX, clean_parsed, parse_fields, unreadable_files
@@ -34,6 +36,7 @@ _DAY = re.compile(r"(\d{8})")
 
 
 UNDATED = "undated"
+ONE_ROUND = "all"
 OVERLONG_ROW = "a row has more fields than the header"
 LEDGER = "file_name string, bytes long, modified_ms long, reason string"
 
@@ -78,35 +81,40 @@ def stored_keys_in_range(table: DataFrame, batch: DataFrame) -> DataFrame:
     return keys.where(F.col("timestamp").between(F.lit(lo), F.lit(hi)))
 
 
-def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataFrame,
-              rejects_dir: str | None, base_id: int) -> tuple[int, int, list[str], int]:
-    """Load one round's landed rows (``file_path``, ``line_no``, nine raw columns, ``extra``).
+def round_of(path: Column) -> Column:
+    """Round of a file by its path, as ``rounds_of`` names it; digits come before ``undated``."""
+    day = F.regexp_extract(F.url_decode(F.substring_index(path, "/", -1)), _DAY.pattern, 1)
+    return F.when(day == "", F.lit(UNDATED)).otherwise(day)
 
-    Returns (rows written, rows rejected, names of unreadable files, largest id stored).
+
+def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataFrame, rejects_dir: str | None,
+              base_id: int, by_day: bool = True) -> tuple[dict[str, int], dict[str, int], list[str]]:
+    """Load landed rows (``file_path``, ``line_no``, nine raw columns, ``extra``) in rounds by day, or as one round.
+
+    Returns (rows written by round, rows rejected by round, names of unreadable files).
     """
     bad = broadcast_if_small(unreadable_files(rows))
     skipped = [unquote(filesystem.file_name(r["file_path"])) for r in bad.collect()]
-    readable = rows.join(bad, "file_path", "left_anti")
-    cleaned = clean_parsed(parse_fields(readable)).drop("file_path", "line_no").cache()
+    parsed = parse_fields(rows.join(bad, "file_path", "left_anti"))
+    parsed = parsed.withColumn("round", round_of(F.col("file_path")) if by_day else F.lit(ONE_ROUND))
+    cleaned = clean_parsed(parsed, within=("round",)).drop("file_path", "line_no").cache()
     stored = stored_keys_in_range(curated_table.read_curated(spark, table), cleaned)
     to_store, rejected = curated_round(cleaned, locations, stored)
-    written, top_id = curated_table.append_rows_with_ids(to_store, table, base_id)
-    n_rejected = 0
+    # of the rounds that hold a key, the first one stores it
+    rest = [c for c in to_store.columns if c not in ("round", *KEY)]
+    to_store = (to_store.groupBy(*KEY).agg(F.min(F.struct("round", *rest)).alias("_first"))
+                .select(*KEY, "_first.*"))
+    written, _ = curated_table.append_rounds(to_store, table, base_id)
+    n_rejected = {}
     if rejects_dir is not None:
         rej = rejected.drop("listed").cache()
-        n_rejected = rej.count()
+        n_rejected = {r["round"]: r["count"] for r in rej.groupBy("round").count().collect()}
         if n_rejected:
-            rej.write.mode("append").parquet(rejects_dir)
+            rej.drop("round").write.mode("append").parquet(rejects_dir)
         rej.unpersist()
     for df in (cleaned, bad):
         df.unpersist()
-    return written, n_rejected, skipped, top_id
-
-
-def load_round(spark: SparkSession, files: list[str], table: str, locations: DataFrame,
-               rejects_dir: str | None, base_id: int) -> tuple[int, int, list[str], int]:
-    """Load one round's files with ids above ``base_id`` (see ``load_rows``)."""
-    return load_rows(spark, read_landed_csv(spark, files), table, locations, rejects_dir, base_id)
+    return written, n_rejected, skipped
 
 
 def archive_file(spark: SparkSession, path: str, archive_dir: str) -> str:
@@ -129,21 +137,22 @@ def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir:
     A round is a day's files or, without ``by_day``, all of them; one with no rows writes nothing.  Unreadable files
     stay where they are and are noted in ``ledger``, if given; once repaired there, the next load takes them.
     """
-    reports = []
-    top_id = curated_table.max_id(spark, table)
     pending = {f.path: f for f in unread_before(spark, landed_files(spark, landing_dir), ledger)
                if f.path.endswith(LANDED_SUFFIX)}
-    rounds = rounds_of(list(pending)) if by_day else {"all": sorted(pending)} if pending else {}
-    for day, files in rounds.items():
-        written, rejected, skipped, top_id = load_round(spark, files, table, locations, rejects_dir, top_id)
-        unreadable = [pending[f] for f in files if filesystem.file_name(f) in skipped]
-        if unreadable and ledger is not None:
-            spark.createDataFrame([(filesystem.file_name(f.path), f.size, f.modified_ms, OVERLONG_ROW) for f in unreadable],
-                                  LEDGER).coalesce(1).write.mode("append").parquet(ledger)
-        for f in set(files) - {f.path for f in unreadable}:
-            archive_file(spark, f, archive_dir)
-        reports.append(RoundReport(day, len(files), len(skipped), written, rejected))
-    return reports
+    if not pending:
+        return []
+    rounds = rounds_of(list(pending)) if by_day else {ONE_ROUND: sorted(pending)}
+    written, rejected, skipped = load_rows(spark, read_landed_csv(spark, sorted(pending)), table, locations, rejects_dir,
+                                           curated_table.max_id(spark, table), by_day)
+    names = set(skipped)
+    unreadable = {p: f for p, f in pending.items() if filesystem.file_name(p) in names}
+    if unreadable and ledger is not None:
+        spark.createDataFrame([(filesystem.file_name(f.path), f.size, f.modified_ms, OVERLONG_ROW) for f in unreadable.values()],
+                              LEDGER).coalesce(1).write.mode("append").parquet(ledger)
+    for path in pending.keys() - unreadable.keys():
+        archive_file(spark, path, archive_dir)
+    return [RoundReport(day, len(files), sum(f in unreadable for f in files), written.get(day, 0), rejected.get(day, 0))
+            for day, files in rounds.items()]
 
 
 def report_frame(spark: SparkSession, reports: list[RoundReport]) -> DataFrame:
@@ -172,17 +181,12 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
                       F.col("_metadata.file_block_start").alias("_block"), *RAW_COLUMNS, EXTRA_FIELD))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        name = F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1)
         rows = (batch.withColumn("line_no", F.struct(F.col("_block").alias("block"),
                                                      F.monotonically_increasing_id().alias("seq")))
-                .withColumn("_day", F.regexp_extract(name, r"(\d{8})", 1)).drop("_block").cache())
-        days = sorted(r["_day"] for r in rows.select("_day").distinct().collect())
-        top_id = curated_table.max_id(spark, table)
+                .drop("_block").cache())
         files = {unquote(filesystem.file_name(r["file_path"])) for r in rows.select("file_path").distinct().collect()}
-        for day in days:
-            _, _, unreadable, top_id = load_rows(spark, rows.where(F.col("_day") == day).drop("_day"), table, locations,
-                                                 rejects_dir, top_id)
-            files -= set(unreadable)
+        if files:
+            files -= set(load_rows(spark, rows, table, locations, rejects_dir, curated_table.max_id(spark, table))[2])
         rows.unpersist()
         # a replayed batch passes over files that are archived already: their rows are stored
         for file in landed_files(spark, landing_dir):
