@@ -17,6 +17,7 @@ and reason, so later loads pass over them until they have been repaired.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -117,14 +118,9 @@ def load_rows(spark: SparkSession, rows: DataFrame, table: str, locations: DataF
     return written, n_rejected, skipped
 
 
-def archive_file(spark: SparkSession, path: str, archive_dir: str) -> str:
-    """Move a loaded file into the archive, keeping earlier archived files of the same name."""
-    name = filesystem.file_name(path)
-    target, n = name, 0
-    while filesystem.exists(spark, f"{archive_dir.rstrip('/')}/{target}"):
-        n += 1
-        target = f"{name}.{n}"
-    return filesystem.move(spark, path, archive_dir, target)
+def archive_files(spark: SparkSession, paths: Iterable[str], archive_dir: str) -> None:
+    """Move loaded files into the archive, keeping earlier archived files of the same name."""
+    filesystem.move_all(spark, [(p, archive_dir, filesystem.file_name(p)) for p in paths], number_taken=True)
 
 
 def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir: str, table: str,
@@ -149,8 +145,7 @@ def load_curated_incremental(spark: SparkSession, landing_dir: str, archive_dir:
     if unreadable and ledger is not None:
         spark.createDataFrame([(filesystem.file_name(f.path), f.size, f.modified_ms, OVERLONG_ROW) for f in unreadable.values()],
                               LEDGER).coalesce(1).write.mode("append").parquet(ledger)
-    for path in pending.keys() - unreadable.keys():
-        archive_file(spark, path, archive_dir)
+    archive_files(spark, sorted(pending.keys() - unreadable.keys()), archive_dir)
     return [RoundReport(day, len(files), sum(f in unreadable for f in files), written.get(day, 0), rejected.get(day, 0))
             for day, files in rounds.items()]
 
@@ -189,9 +184,8 @@ def start_incremental_load(spark: SparkSession, landing_dir: str, archive_dir: s
             files -= set(load_rows(spark, rows, table, locations, rejects_dir, curated_table.max_id(spark, table))[2])
         rows.unpersist()
         # a replayed batch passes over files that are archived already: their rows are stored
-        for file in landed_files(spark, landing_dir):
-            if filesystem.file_name(file.path) in files:
-                archive_file(spark, file.path, archive_dir)
+        archive_files(spark, [f.path for f in landed_files(spark, landing_dir) if filesystem.file_name(f.path) in files],
+                      archive_dir)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from kelvinflow.functions.payload import RAW_COLUMNS
 from kelvinflow.plans import loading
 from kelvinflow.sinks import curated_table
+from kelvinflow.sources import filesystem
 
 PLACES = "city string, listed boolean"
 
@@ -39,3 +42,21 @@ def test_a_backlog_of_days_takes_as_many_jobs_as_one_day(spark, tmp_path):
     assert [r["id"] for r in stored] == list(range(1, 11))
     assert [r["temperature"] for r in stored] == pytest.approx([-2.15, -2.15] + [d - 3.15 for d in range(2, 10)])
     assert len({p.name for p in (work / "archive").iterdir() if p.suffix == ".csv"}) == 9
+
+
+def test_many_files_move_fast_and_none_replaces_another(spark, tmp_path):
+    def files(folder):
+        (tmp_path / folder).mkdir()
+        for i in range(300):
+            (tmp_path / folder / f"{i}.csv").write_text(folder)
+        return filesystem.list_files(spark, str(tmp_path / folder))
+
+    one_by_one, at_once, again = files("a"), files("b"), files("c")
+    begun = time.perf_counter()
+    for path in one_by_one:
+        filesystem.move(spark, path, str(tmp_path / "singly"))
+    halfway = time.perf_counter()
+    loading.archive_files(spark, at_once, str(tmp_path / "archive"))
+    assert time.perf_counter() - halfway < (halfway - begun) / 2
+    loading.archive_files(spark, again, str(tmp_path / "archive"))
+    assert (tmp_path / "archive" / "7.csv").read_text() == "b" and (tmp_path / "archive" / "7.csv.1").read_text() == "c"
