@@ -58,12 +58,14 @@ def land_batch(batch: DataFrame, batch_id: int, paths: LandingPaths, mirror: Mir
                clock: Callable[[], dt.datetime]) -> None:
     """Land one micro-batch: CSV rows, rejects, landing log and mirror."""
     spark = batch.sparkSession
-    parsed = with_payload(batch).cache()
-    flat = (parsed.where(F.col("reason") == LANDED)
-            .select(*MESSAGE_ID, F.col("timestamp").alias("append_time"), *flatten_columns(F.col("payload")))
+    # only what is written is cached: whole messages and their payloads take many times the memory
+    row = F.when(F.col("reason") == LANDED, F.struct(*flatten_columns(F.col("payload"))))
+    parsed = with_payload(batch).select(*MESSAGE_ID, F.col("timestamp").alias("append_time"), "reason",
+                                        row.alias("row")).cache()
+    flat = (parsed.where(F.col("reason") == LANDED).select(*MESSAGE_ID, "append_time", "row.*")
             .withColumn("_order", F.struct(F.col("append_time"), F.col("partition"), F.col("offset"))))
     (parsed.where(F.col("reason").isin(NOT_JSON, MALFORMED))
-        .select(*MESSAGE_ID, "timestamp", "reason", F.lit(batch_id).alias("batch"))
+        .select(*MESSAGE_ID, F.col("append_time").alias("timestamp"), "reason", F.lit(batch_id).alias("batch"))
         .write.mode("overwrite").parquet(f"{paths.rejects_dir}/batch={batch_id}"))
     day = batch_day(spark, paths.staging_dir, batch_id, clock().strftime("%Y%m%d"))
     landed_files = write_raw_batch(flat.drop("topic", "partition", "offset", "append_time"),
