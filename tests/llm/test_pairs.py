@@ -201,3 +201,15 @@ def test_places_and_similarities_equal_those_of_all_passages():
                 if score >= 0.8 and score > want.get(i, (0, 0, 0))[2]:
                     want[i] = (a, b, score)
         assert got == want
+
+
+def test_a_passage_is_found_whatever_text_comes_first(spark):
+    random = np.random.default_rng(21)
+    rows = []
+    for _ in range(25):  # 48 words stand in many texts, and two of them share three words more
+        core, more = prose(random, 48), prose(random, 3)
+        rows += [f"{prose(random, 30)} {core} {prose(random, 30)}" for _ in range(12)]
+        rows += [f"{prose(random, 30)} {core} {more} {prose(random, 30)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r["doc_id"], r["start_word"], r["end_word"]) for r in passage_dedup.repeated_passages(docs).collect()}
+    assert found == {(i, 30, 81) for i in range(len(rows)) if i % 14 > 11}
