@@ -7,8 +7,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kelvinflow.llm import decontamination, embedding_dedup, groups, jaccard_join, passage_dedup, text
+from kelvinflow.sources import filesystem
 
 
 def prose(random, n):
@@ -141,6 +143,30 @@ def test_passages_of_frequent_lines_and_with_edits_are_all_found(spark):
     assert not any(i == clean for i, _ in got)
 
 
+def test_helper_tables_and_shuffles_go_once_they_are_read(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    counted = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = shuffles()
+    table = groups.written(counted, "counted")
+    with groups.lent(counted, "counted") as lent:
+        assert not shuffles() - before
+        path = lent.inputFiles()[0]
+        assert table.count() == lent.count() == 7
+    assert not filesystem.exists(spark, path)
+
+
+def test_compact_windows_of_several_texts_equal_those_of_each():
+    random = np.random.default_rng(6)
+    texts = [random.integers(0, top, n).astype(np.uint64) for top, n in [(3, 5), (1 << 40, 90), (2, 60), (20, 33)]]
+    each, begin = [], 0
+    for ranks in texts:
+        each += (passage_dedup.compact_windows(ranks, 5) + begin).tolist()
+        begin += len(ranks)
+    together = passage_dedup.compact_windows(np.concatenate(texts), 5, np.array([len(t) for t in texts]))
+    assert sorted(together.tolist()) == sorted(each)
+
+
 def test_compact_windows_cover_every_stretch_once():
     rank = np.random.default_rng(4).permutation(40).astype(np.uint64)
     windows = passage_dedup.compact_windows(rank, 5)
